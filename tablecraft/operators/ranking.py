@@ -233,3 +233,57 @@ def top_n_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n).withColumn(
         rank_col, F.col(rank_col).cast("int")
     )
+
+
+def cumulative_sums(
+    df: DataFrame, order_by: str, cols: Sequence[str], descending: bool = False, buckets: int | None = None
+) -> DataFrame:
+    """Running sums of ``cols`` in ``order_by`` order (inclusive), without a single-task window.
+
+    ``order_by`` must be unique (e.g. a table of per-score counts).  Rows are cut
+    into ranges from a bounded sample; each range gets a partitioned running sum
+    plus the exact totals of all earlier ranges, added as literals.
+    """
+    n = df.count()
+    key = F.col(order_by)
+    if n == 0:
+        return df.withColumns({f"cum_{c}": F.lit(None).cast("double") for c in cols})
+    nb = buckets or max(1, min(_partitions(df) * 4, math.ceil(n / 50_000)))
+    work = df
+    if nb > 1:
+        fraction = min(1.0, _SAMPLE_ROWS / n)
+        sample = sorted(v[0] for v in work.sample(fraction=fraction, seed=17).select(order_by).collect() if v[0] is not None)
+        if descending:
+            sample = sample[::-1]
+        step = len(sample) / nb
+        cuts = []
+        for i in range(1, nb):
+            if sample:
+                v = sample[min(len(sample) - 1, int(i * step))]
+                if not cuts or v != cuts[-1]:
+                    cuts.append(v)
+        ordered_key = -key if descending else key
+        bounds = [F.lit(-c if descending else c) for c in cuts]
+        bucket = _binary_search(ordered_key, bounds, 0, len(bounds)) if bounds else F.lit(0)
+    else:
+        bucket = F.lit(0)
+    work = work.withColumn(_BUCKET, bucket)
+    totals = sorted(
+        tuple(r) for r in work.groupBy(_BUCKET).agg(*[F.sum(c).alias(c) for c in cols]).collect()
+    )
+    width = (max(t[0] for t in totals) + 1) if totals else 1
+    offsets = {c: [0.0] * width for c in cols}
+    running = {c: 0.0 for c in cols}
+    by_bucket = {t[0]: t[1:] for t in totals}
+    for b in range(width):
+        for k, c in enumerate(cols):
+            offsets[c][b] = running[c]
+            if b in by_bucket and by_bucket[b][k] is not None:
+                running[c] += float(by_bucket[b][k])
+    order = key.desc() if descending else key.asc()
+    w = Window.partitionBy(_BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = work
+    for c in cols:
+        arr = F.array(*[F.lit(v) for v in offsets[c]])
+        out = out.withColumn(f"cum_{c}", F.element_at(arr, F.col(_BUCKET) + 1) + F.sum(c).over(w))
+    return out.drop(_BUCKET)
