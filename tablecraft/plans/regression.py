@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,24 +36,42 @@ def standardized(df: DataFrame, cols) -> DataFrame:
     return df.withColumns(out)
 
 
+def _gram_partials(features, label):
+    def run(batches):
+        p = len(features)
+        n, sy = 0.0, 0.0
+        sx, xy, xx = np.zeros(p), np.zeros(p), np.zeros((p, p))
+        for pdf in batches:
+            x = pdf[list(features)].to_numpy(float)
+            y = pdf[label].to_numpy(float)
+            n += len(y)
+            sy += float(y.sum())
+            sx += x.sum(axis=0)
+            xy += x.T @ y
+            xx += x.T @ x
+        yield pd.DataFrame({"n": [n], "sy": [sy], "sx": [sx.tolist()], "xy": [xy.tolist()], "xx": [xx.ravel().tolist()]})
+
+    return run
+
+
 def gram_statistics(df: DataFrame, features, label: str):
-    """n, feature means, label mean, centred X'X and X'y from one aggregate."""
+    """n, feature means, label mean, centred X'X and X'y.
+
+    Each partition folds its rows into p x p sums with numpy; only one small
+    row per partition comes back, so the cost does not grow with p^2 aggregate
+    expressions.
+    """
     p = len(features)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(label).alias("sy")]
-    aggs += [F.sum(c).alias(f"s{i}") for i, c in enumerate(features)]
-    aggs += [F.sum(F.col(c) * F.col(label)).alias(f"xy{i}") for i, c in enumerate(features)]
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(F.col(features[i]) * F.col(features[j])).alias(f"xx{i}_{j}"))
-    row = df.agg(*aggs).first()
-    n = row["n"]
-    mx = np.array([row[f"s{i}"] / n for i in range(p)])
-    my = row["sy"] / n
-    xx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            xx[i, j] = xx[j, i] = row[f"xx{i}_{j}"]
-    xy = np.array([row[f"xy{i}"] for i in range(p)])
+    parts = df.select(*[F.col(c).cast("double") for c in features], F.col(label).cast("double")).mapInPandas(
+        _gram_partials(list(features), label), "n double, sy double, sx array<double>, xy array<double>, xx array<double>"
+    ).collect()
+    n = sum(r["n"] for r in parts)
+    sy = sum(r["sy"] for r in parts)
+    sx = np.sum([np.array(r["sx"]) for r in parts], axis=0)
+    xy = np.sum([np.array(r["xy"]) for r in parts], axis=0)
+    xx = np.sum([np.array(r["xx"]).reshape(p, p) for r in parts], axis=0)
+    mx = sx / n
+    my = sy / n
     gc = xx - n * np.outer(mx, mx)
     cy = xy - n * mx * my
     return n, mx, my, gc, cy
