@@ -29,11 +29,12 @@ MARKET_MAX_LEN = 3
 def baskets_of(lines: DataFrame, item: str = "stock_code") -> DataFrame:
     """One basket per invoice: items whose summed quantity on it is positive."""
     per_item = lines.groupBy("invoice", item).agg(
-        F.sum("quantity").alias("q"), F.first("country").alias("country")
+        F.sum("quantity").alias("q"), F.min("country").alias("country")
     )
     kept = per_item.where(F.col("q") > 0)
+    # an invoice's lines share one country; should they disagree, the smallest name is used
     return kept.groupBy("invoice").agg(
-        F.first("country").alias("country"), F.array_sort(F.collect_set(item)).alias("items")
+        F.min("country").alias("country"), F.array_sort(F.collect_set(item)).alias("items")
     ).select("invoice", "country", "items", F.size("items").cast("int").alias("size"))
 
 
@@ -219,8 +220,8 @@ def basket_product_recommendation(spark: SparkSession, data_dir: str) -> DataFra
 _BASKETS_SQL = """
 cl AS (SELECT * FROM invoice_lines WHERE customer_id IS NOT NULL AND description IS NOT NULL
        AND strpos(invoice, 'C') = 0 AND quantity > 0 AND price > 0),
-pi AS (SELECT invoice, stock_code, any_value(country) AS country FROM cl GROUP BY invoice, stock_code HAVING sum(quantity) > 0),
-b AS (SELECT invoice, any_value(country) AS country, list_sort(list(stock_code)) AS items FROM pi GROUP BY invoice)"""
+pi AS (SELECT invoice, stock_code, min(country) AS country FROM cl GROUP BY invoice, stock_code HAVING sum(quantity) > 0),
+b AS (SELECT invoice, min(country) AS country, list_sort(list(stock_code)) AS items FROM pi GROUP BY invoice)"""
 
 INVOICE_BASKETS_SQL = f"WITH {_BASKETS_SQL}\nSELECT invoice, country, items, CAST(len(items) AS INTEGER) AS size FROM b"
 
