@@ -6,7 +6,8 @@ setting's centres travel with the task closure; each partition assigns its
 points to the nearest centre of every setting with numpy and returns only
 per-cluster sums, counts and costs (k x d numbers per setting), which the
 driver adds up to move the centres.  Seeding is k-means++ on a bounded
-uniform sample.  Final labels are a JVM-side argmin expression.
+uniform sample, followed by Lloyd's iterations on that sample, so the
+full-data passes start close to a fixpoint and usually need only a few.  Final labels are a JVM-side argmin expression.
 """
 
 from __future__ import annotations
@@ -44,6 +45,24 @@ def _kmeans_pp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarr
     return np.array(centres)
 
 
+def _local_lloyd(points: np.ndarray, centres: np.ndarray, iters: int = 300) -> np.ndarray:
+    """Lloyd's iterations on the bounded seeding sample, to start the full-data passes near a fixpoint."""
+    c = centres.copy()
+    for _ in range(iters):
+        d2 = np.sum(points * points, axis=1)[:, None] - 2.0 * points @ c.T + np.sum(c * c, axis=1)[None, :]
+        lab = np.argmin(d2, axis=1)
+        cnt = np.bincount(lab, minlength=len(c))
+        sums = np.zeros(c.shape)
+        np.add.at(sums, lab, points)
+        new = c.copy()
+        nz = cnt > 0
+        new[nz] = sums[nz] / cnt[nz][:, None]
+        if np.allclose(new, c, rtol=0, atol=1e-12):
+            return new
+        c = new
+    return c
+
+
 def _partial(cols: Sequence[str], centre_sets: list[np.ndarray]):
     def run(batches):
         acc = [(np.zeros(len(c)), np.zeros(c.shape), 0.0) for c in centre_sets]
@@ -90,7 +109,7 @@ def _pass(points: DataFrame, cols, centre_sets):
 
 
 def fit_grid(
-    points: DataFrame, cols: Sequence[str], ks: Sequence[int], seeds: Sequence[int], max_iter: int = 100, tol: float = 1e-9
+    points: DataFrame, cols: Sequence[str], ks: Sequence[int], seeds: Sequence[int], max_iter: int = 100, tol: float = 1e-7
 ) -> list[KMeansFit]:
     """Lloyd's algorithm for every (k, seed); ``points`` should be cached or materialised."""
     n = points.count()
@@ -99,7 +118,7 @@ def fit_grid(
     if len(sample) == 0:
         return []
     settings = [(k, s) for k in ks for s in seeds if k <= len(sample)]
-    centres = [_kmeans_pp(sample, k, np.random.default_rng(1000 * k + s)) for k, s in settings]
+    centres = [_local_lloyd(sample, _kmeans_pp(sample, k, np.random.default_rng(1000 * k + s))) for k, s in settings]
     done = [False] * len(settings)
     iters = [0] * len(settings)
     for _ in range(max_iter):
@@ -111,7 +130,8 @@ def fit_grid(
             new = centres[i].copy()
             nz = cnt > 0
             new[nz] = sums[nz] / cnt[nz][:, None]
-            shift = float(np.max(np.sum((new - centres[i]) ** 2, axis=1)))
+            # relative squared movement of the centres; the fit stops once every centre is settled
+            shift = float(np.max(np.sum((new - centres[i]) ** 2, axis=1))) / max(1e-12, float(np.mean(np.sum(new * new, axis=1))))
             centres[i] = new
             iters[i] += 1
             if shift <= tol:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
+from ..operators.materialize import materialize
 from ..operators.ranking import top_n_per_group
 from ..operators.similarity import item_correlations
 from ..sources.tables import read_table
@@ -140,12 +141,16 @@ def rating_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 class Recommender:
-    """The shared intermediate tables of one recommendation run, built lazily once."""
+    """The shared intermediate tables of one recommendation run.
+
+    Each is checkpointed when first needed, so the later steps (and their
+    size checks before broadcasting) reuse it instead of recomputing it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, min_count: int = MIN_RATINGS):
         self.ratings = ratings_table(spark, data_dir)
         self.movies = movies_table(spark, data_dir)
-        self.matrix = popular_ratings(self.ratings, self.movies, min_count)
+        self.matrix = materialize(popular_ratings(self.ratings, self.movies, min_count))
         self._targets = None
         self._neighbours = None
         self._similar = None
@@ -153,19 +158,19 @@ class Recommender:
     @property
     def targets(self) -> DataFrame:
         if self._targets is None:
-            self._targets = sample_users(self.matrix)
+            self._targets = materialize(sample_users(self.matrix))
         return self._targets
 
     @property
     def neighbours(self) -> DataFrame:
         if self._neighbours is None:
-            self._neighbours = overlap_neighbours(self.matrix, self.targets)
+            self._neighbours = materialize(overlap_neighbours(self.matrix, self.targets))
         return self._neighbours
 
     @property
     def similar(self) -> DataFrame:
         if self._similar is None:
-            self._similar = similar_users(self.matrix, self.neighbours)
+            self._similar = materialize(similar_users(self.matrix, self.neighbours))
         return self._similar
 
     def user_based(self) -> DataFrame:
