@@ -166,3 +166,25 @@ def test_kneedle_picks_the_knee():
 
     ks = list(range(2, 12))
     assert kneedle(ks, [100, 60, 30, 25, 22, 20, 19, 18, 17, 16]) == 4
+
+
+def test_relational_helpers(spark):
+    from tablecraft.operators import relational as rel
+
+    df = spark.createDataFrame(
+        [(1, "C123", "x", 5.0), (2, "555", None, 3.0), (3, None, "y", None), (4, "777", "y", 1.0)],
+        "id long, invoice string, label string, v double",
+    )
+    assert sorted(r.id for r in rel.exclude_matching(df, "invoice", "C").collect()) == [2, 3, 4]
+    assert [r.id for r in rel.slice_rows(df, ["id"], 1, 3).collect()] == [2, 3]
+    assert rel.sample_rows(df, 2, "id", 0).count() == 2
+    assert sorted(r.id for r in rel.sample_rows(df, 2, "id", 0).collect()) == sorted(
+        r.id for r in rel.sample_rows(df.repartition(3), 2, "id", 0).collect()
+    )
+    first = rel.lookup_label(df.withColumn("k", F.lit(1)), "k", "label", ["id"]).first()
+    assert first.label == "x"
+    ranked = {r.id: r["rank"] for r in rel.rank_first(df, ["v", "id"]).collect()}
+    assert ranked == {3: 1, 4: 2, 2: 3, 1: 4}
+    assert rel.coerce_numeric(spark.createDataFrame([(" ",), ("2.5",)], "t string"), "t").collect()[0][0] is None
+    wide = rel.pivot_wide(df.where(F.col("label").isNotNull()), ["invoice"], "label", "v", "sum", fill=0)
+    assert set(wide.columns) == {"invoice", "x", "y"}
