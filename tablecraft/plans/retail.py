@@ -168,28 +168,38 @@ def rfm_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_rfm_scores(spark: SparkSession, data_dir: str, accuracy: int = 100_000) -> DataFrame:
-    """RFM scores with recency and monetary edges from ``percentile_approx``.
+APPROX_MIN_CUSTOMERS = 10_000
 
-    One aggregation pass replaces the range sort for the two cut-point sets; its
-    rank error is at most ``n / accuracy``.  The frequency score stays rank-based.
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """RFM scores with recency and monetary cut points from ``percentile_approx``.
+
+    One aggregation pass replaces the range sort for the two cut-point sets.
+    The sketch's rank error is at most n / accuracy, and it returns an order
+    statistic rather than interpolating (one more rank), so below
+    ``APPROX_MIN_CUSTOMERS`` customers the exact cut points are used: there the
+    allowance of 0.001 n ranks is smaller than one rank.  The frequency score
+    stays rank-based.
     """
     metrics = customer_metrics(spark, data_dir)
     probs = [0.2, 0.4, 0.6, 0.8]
-    row = metrics.agg(
-        F.percentile_approx("recency", probs, accuracy).alias("r"),
-        F.percentile_approx("monetary", probs, accuracy).alias("m"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    n = row["n"]
-    r_edges = [float(x) for x in (row["r"] or [])]
-    m_edges = [float(x) for x in (row["m"] or [])]
+    n = metrics.count()
+    if n <= APPROX_MIN_CUSTOMERS:
+        qs = exact_quantiles(metrics, ["recency", "monetary"], probs)
+        r_edges, m_edges = qs["recency"], qs["monetary"]
+    else:
+        row = metrics.agg(
+            F.percentile_approx("recency", probs, accuracy).alias("r"),
+            F.percentile_approx("monetary", probs, accuracy).alias("m"),
+        ).first()
+        r_edges = [float(x) for x in (row["r"] or [])]
+        m_edges = [float(x) for x in (row["m"] or [])]
     ranked = global_rank(metrics, ["frequency", "customer_id"], tie_breaker=False, total=n)
     scored = ranked.select(
         "customer_id",
-        (F.lit(6) - bin_by_edges("recency", r_edges)).cast("int").alias("recency_score"),
+        (F.lit(6) - bin_by_edges("recency", [e for e in r_edges if e is not None])).cast("int").alias("recency_score"),
         rank_score(RANK, n, 5).alias("frequency_score"),
-        bin_by_edges("monetary", m_edges).alias("monetary_score"),
+        bin_by_edges("monetary", [e for e in m_edges if e is not None]).alias("monetary_score"),
     )
     return scored.withColumn(
         "rf_code", F.concat(F.col("recency_score").cast("string"), F.col("frequency_score").cast("string"))
