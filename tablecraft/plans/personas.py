@@ -3,7 +3,7 @@
 Purchases are averaged per raw (country, source, sex, age) combination, the
 combinations are mapped to a persona key with an age band, and personas are
 graded by price quartile.  The persona table is small (bounded by the product
-of the dimension domains), so it is broadcast to score incoming customers.
+of the dimension domains), so it is broadcast (after a size check) to score incoming customers.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import compose_key, fixed_bins
+from ..operators.joins import broadcast_if_small
 from ..operators.ranking import bin_by_edges, quantile_edges
 from ..sources.tables import read_table
 
@@ -66,7 +67,7 @@ def segment_report(segments: DataFrame) -> DataFrame:
 def persona_lookup(customers: DataFrame, segments: DataFrame) -> DataFrame:
     """Price and grade for each customer by persona key; unknown personas stay unmatched."""
     keyed = customers.withColumn("persona", persona_key())
-    return keyed.join(F.broadcast(segments.select("persona", "price", "segment")), "persona", "left")
+    return keyed.join(broadcast_if_small(segments.select("persona", "price", "segment")), "persona", "left")
 
 
 def persona_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
