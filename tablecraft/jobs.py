@@ -5,6 +5,11 @@
     python -m tablecraft.jobs personas   --data DIR --out DIR
     python -m tablecraft.jobs churn      --data DIR --out DIR
     python -m tablecraft.jobs ingest     --data DIR --out DIR
+    python -m tablecraft.jobs segments   --data DIR --out DIR   (k-means customers and areas)
+    python -m tablecraft.jobs baskets    --data DIR --out DIR
+    python -m tablecraft.jobs survival   --data DIR --out DIR
+    python -m tablecraft.jobs diabetes   --data DIR --out DIR
+    python -m tablecraft.jobs salary     --data DIR --out DIR
     python -m tablecraft.jobs customers  --data DIR --out DIR   (streaming upsert, resumable)
     python -m tablecraft.jobs ratings    --data DIR --out DIR   (streaming upsert, resumable)
 
@@ -19,7 +24,9 @@ import json
 
 from pyspark.sql import SparkSession
 
-from .plans import ingest, lifetime, models, personas, retail
+from .operators import profiling
+from .operators.prep import Fences
+from .plans import baskets, clustering, ingest, lifetime, models, personas, retail
 from .session import ensure_checkpoint_dir
 from .sources.files import segment_export, write_table
 from .streaming import customers, ratings
@@ -52,10 +59,55 @@ def run_personas(spark: SparkSession, data: str, out: str) -> dict:
     return {"segments": [r.asDict() for r in personas.segment_report(seg).collect()]}
 
 
+def _rows(df) -> list[dict]:
+    return [r.asDict() for r in df.collect()]
+
+
 def run_churn(spark: SparkSession, data: str, out: str) -> dict:
     table = models.subscriber_churn_table(spark, data)
     write_table(table.table, f"{out}/churn_features")
-    return {"blank_total_charges_filled": table.blanks_filled}
+    parsed, _ = models.subscribers_parsed(spark, data)
+    numeric = parsed.select("tenure", "monthly_charges", "total")
+    return {
+        "blank_total_charges_filled": table.blanks_filled,
+        "numeric_profile": _rows(profiling.table_profile(numeric)),
+        "column_roles": _rows(profiling.column_roles(parsed.drop("total_charges"))),
+        "outlier_checks": _rows(Fences.fit(numeric, numeric.columns, 0.05, 0.95).report(numeric)),
+    }
+
+
+def run_segments(spark: SparkSession, data: str, out: str) -> dict:
+    result = {}
+    for name, seg in (("customers", clustering.customer_rfm_segmentation(spark, data)), ("areas", clustering.area_segmentation(spark, data))):
+        write_table(seg.labels, f"{out}/{name}_clusters")
+        result[name] = {"chosen_k": seg.chosen_k, "inertia": _rows(seg.inertia), "profile": _rows(seg.profile)}
+    return result
+
+
+def run_baskets(spark: SparkSession, data: str, out: str) -> dict:
+    write_table(baskets.described_market_rules(spark, data), f"{out}/market_rules")
+    write_table(baskets.basket_product_recommendation(spark, data), f"{out}/next_item")
+    return {}
+
+
+def run_survival(spark: SparkSession, data: str, out: str) -> dict:
+    rep = models.passenger_survival_logistic_run(spark, data)
+    write_table(rep.predictions, f"{out}/test_predictions")
+    return {"confusion": _rows(rep.confusion), "report": _rows(rep.report), "test_auc": rep.test_auc,
+            "cross_validation": rep.cv, "coefficients": _rows(rep.coefficients)}
+
+
+def run_diabetes(spark: SparkSession, data: str, out: str) -> dict:
+    rep = models.patient_diabetes_forest_run(spark, data)
+    write_table(rep.predictions, f"{out}/test_predictions")
+    return {"removed_outliers": _rows(rep.removed.select("patient_id")), "test_accuracy": rep.accuracy,
+            "confusion": _rows(rep.confusion), "importances": _rows(rep.importances)}
+
+
+def run_salary(spark: SparkSession, data: str, out: str) -> dict:
+    rep = models.player_salary_linear_run(spark, data)
+    write_table(rep.predictions, f"{out}/test_predictions")
+    return {"metrics": rep.metrics, "coefficients": _rows(rep.coefficients)}
 
 
 def run_ingest(spark: SparkSession, data: str, out: str) -> dict:
@@ -77,7 +129,8 @@ def run_ratings(spark: SparkSession, data: str, out: str) -> dict:
 
 JOBS = {
     "rfm": run_rfm, "clv": run_clv, "personas": run_personas, "churn": run_churn, "ingest": run_ingest,
-    "customers": run_customers, "ratings": run_ratings,
+    "customers": run_customers, "ratings": run_ratings, "segments": run_segments, "baskets": run_baskets,
+    "survival": run_survival, "diabetes": run_diabetes, "salary": run_salary,
 }
 
 
