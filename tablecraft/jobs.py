@@ -10,6 +10,7 @@
     python -m tablecraft.jobs survival   --data DIR --out DIR
     python -m tablecraft.jobs diabetes   --data DIR --out DIR
     python -m tablecraft.jobs salary     --data DIR --out DIR
+    python -m tablecraft.jobs tuned      --data DIR --out DIR   (full grid search; long-running)
     python -m tablecraft.jobs customers  --data DIR --out DIR   (streaming upsert, resumable)
     python -m tablecraft.jobs ratings    --data DIR --out DIR   (streaming upsert, resumable)
 
@@ -127,10 +128,16 @@ def run_ratings(spark: SparkSession, data: str, out: str) -> dict:
     return {"movies": stats.count()}
 
 
+def run_tuned(spark: SparkSession, data: str, out: str) -> dict:
+    table = models.player_salary_tuned_models(spark, data)
+    write_table(table, f"{out}/tuned_models")
+    return {"models": _rows(table)}
+
+
 JOBS = {
     "rfm": run_rfm, "clv": run_clv, "personas": run_personas, "churn": run_churn, "ingest": run_ingest,
     "customers": run_customers, "ratings": run_ratings, "segments": run_segments, "baskets": run_baskets,
-    "survival": run_survival, "diabetes": run_diabetes, "salary": run_salary,
+    "survival": run_survival, "diabetes": run_diabetes, "salary": run_salary, "tuned": run_tuned,
 }
 
 

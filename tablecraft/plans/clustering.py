@@ -118,3 +118,13 @@ def area_elbow_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_segmentation(spark, data_dir).labels.select("area_code", "cluster")
+
+
+def customer_rfm_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean recency, frequency and spend of each customer cluster, in original units."""
+    return customer_rfm_segmentation(spark, data_dir).profile
+
+
+def area_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean of every indicator per area cluster, in original units."""
+    return area_segmentation(spark, data_dir).profile
