@@ -6,7 +6,7 @@ so they run inside whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
@@ -124,13 +124,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
 
 
-def normal_quantile(p: float) -> float:
-    """Inverse standard normal CDF (driver-side constant, from the standard library)."""
-    from statistics import NormalDist
-
-    return NormalDist().inv_cdf(p)
-
-
 def wilson_lower_bound(up: str | Column, down: str | Column, z: float = 1.959964) -> Column:
     """Lower end of the Wilson score interval of ``up / (up + down)``; 0 without votes."""
     n = col_(up).cast("double") + col_(down).cast("double")
@@ -143,10 +136,6 @@ def wilson_lower_bound(up: str | Column, down: str | Column, z: float = 1.959964
 
 
 def _regex_quote(text: str) -> str:
-    import re
-
     return re.escape(text)
 
 
-def finite(x: float | None) -> bool:
-    return x is not None and not (isinstance(x, float) and (math.isnan(x) or math.isinf(x)))

@@ -181,3 +181,14 @@ def test_leaderboards_have_every_model(spark, sf0001):
         ["linear", "ridge", "lasso", "elastic_net", "knn", "tree", "forest", "kernel", "boosted"]
     )
     assert all(math.isfinite(r.test_rmse) for r in reg)
+
+
+def test_expected_purchases_expression_equals_numpy_curve(spark):
+    from tablecraft.plans import lifetime as lt
+
+    rows = [(2, 1.4, 7.1), (10, 11.4, 14.3), (40, 71.4, 85.7), (3, 0.0, 0.5)]
+    df = spark.createDataFrame(rows, "frequency long, recency_weeks double, t_weeks double")
+    m = lt.FIXED_BGNBD
+    expr = [r[0] for r in df.select(lt.expected_purchases_expr(m, F.col("frequency"), F.col("recency_weeks"), F.col("t_weeks"), 24.0)).collect()]
+    curve = lt.expected_curve_numpy(m, [r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], [24.0])[:, 0]
+    assert expr == pytest.approx(curve.tolist(), rel=1e-10)
