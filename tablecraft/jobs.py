@@ -14,7 +14,8 @@
     python -m tablecraft.jobs customers  --data DIR --out DIR   (streaming upsert, resumable)
     python -m tablecraft.jobs ratings    --data DIR --out DIR   (streaming upsert, resumable)
 
-The output folder receives parquet tables (and CSV id lists for the RFM
+Each run needs a new output folder (existing outputs are never replaced); it
+receives parquet tables (and CSV id lists for the RFM
 segments) plus a JSON report (``report/``) of fitted parameters and checks.
 """
 
@@ -36,7 +37,7 @@ from .streaming import customers, ratings
 def _report(spark: SparkSession, out: str, payload: dict) -> None:
     """Write ``report.json`` next to the tables (any Hadoop file system)."""
     text = json.dumps(payload, indent=2, default=str)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/report")
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{out}/report")
 
 
 def run_rfm(spark: SparkSession, data: str, out: str) -> dict:

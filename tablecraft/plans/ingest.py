@@ -45,8 +45,8 @@ def write_ingest(tagged: DataFrame, valid_path: str, quarantine_path: str) -> No
     valid = tagged.where(F.col("status") == "valid").drop("status").withColumn(
         "invoice_month", F.date_format("invoice_date", "yyyy-MM")
     )
-    valid.write.mode("overwrite").partitionBy("invoice_month").parquet(valid_path)
-    tagged.where(F.col("status") != "valid").write.mode("overwrite").parquet(quarantine_path)
+    valid.write.mode("errorifexists").partitionBy("invoice_month").parquet(valid_path)
+    tagged.where(F.col("status") != "valid").write.mode("errorifexists").parquet(quarantine_path)
 
 
 _PART = ", ".join(INPUT_COLUMNS)

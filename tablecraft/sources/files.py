@@ -21,11 +21,12 @@ def segment_export(df: DataFrame, id_col: str, segment_col: str, path: str, only
     out = df.select(id_col, segment_col)
     if only:
         out = out.where(F.col(segment_col).isin(list(only)))
-    out.write.mode("overwrite").partitionBy(segment_col).option("header", True).csv(path)
+    out.write.mode("errorifexists").partitionBy(segment_col).option("header", True).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
-    writer = df.write.mode("overwrite")
+    """Write a parquet table to a new path; an existing path is an error, never replaced."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -51,7 +52,7 @@ def jdbc_scan(
 
 
 def jdbc_sink(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
-    """Replace a database table with ``df`` (no index column)."""
+    """Replace a database table with ``df`` (no index column); the caller names the table to replace."""
     writer = df.write.format("jdbc").option("url", url).option("dbtable", table).mode("overwrite")
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)

@@ -1,15 +1,19 @@
-"""A parquet table upserted once per micro-batch, safe to replay.
+"""A parquet table upserted once per micro-batch, safe to replay, never overwritten.
 
 Structured Streaming gives each micro-batch a batch id and replays the same
-data under the same id after a failure.  Batch ``n`` reads the newest version
-written by a batch before ``n``, merges its rows, and overwrites version
-``n`` in full.  A replayed batch therefore rewrites its own version from the
-same inputs, and no row is counted twice whatever the restart history.
-Versions live under ``<path>/v=<batch id>`` on any Hadoop file system.
+data under the same id after a failure.  Batch ``n`` reads the newest
+committed version from a batch before ``n``, merges its rows and writes a new
+attempt folder ``<path>/v=<n>/a=<uuid>``; Spark's ``_SUCCESS`` marker commits
+it.  A replayed batch writes another attempt from the same inputs, and readers
+take the first committed attempt of a version (all committed attempts of one
+batch hold the same rows), so no row is counted twice and nothing is deleted.
+Works on any Hadoop file system.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,37 +22,45 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self):
+    def _jvm_path(self, *parts: str):
         jvm = self.spark.sparkContext._jvm
+        return jvm.org.apache.hadoop.fs.Path("/".join([self.path, *parts]))
+
+    def _fs(self):
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p
+        root = self._jvm_path()
+        return root.getFileSystem(conf), root
 
-    def versions(self) -> list[int]:
-        fs, p = self._fs()
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
+    def _committed(self) -> dict[int, str]:
+        """Version number -> the first committed attempt folder."""
+        fs, root = self._fs()
+        if not fs.exists(root):
+            return {}
+        out: dict[int, str] = {}
+        for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if name.startswith("v="):
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name[2:]))
-        return sorted(out)
+            if not name.startswith("v="):
+                continue
+            attempts = sorted(
+                a.getPath().getName()
+                for a in fs.listStatus(st.getPath())
+                if a.getPath().getName().startswith("a=") and fs.exists(self._jvm_path(name, a.getPath().getName(), "_SUCCESS"))
+            )
+            if attempts:
+                out[int(name[2:])] = f"{self.path}/{name}/{attempts[0]}"
+        return out
+
+    def versions(self) -> list[int]:
+        return sorted(self._committed())
 
     def read_before(self, batch_id: int) -> DataFrame | None:
-        older = [v for v in self.versions() if v < batch_id]
-        if not older:
-            return None
-        return self.spark.read.parquet(self._version_path(older[-1]))
+        committed = self._committed()
+        older = [v for v in committed if v < batch_id]
+        return self.spark.read.parquet(committed[max(older)]) if older else None
 
     def latest(self) -> DataFrame | None:
-        vs = self.versions()
-        return self.spark.read.parquet(self._version_path(vs[-1])) if vs else None
+        committed = self._committed()
+        return self.spark.read.parquet(committed[max(committed)]) if committed else None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._version_path(batch_id))
-
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v={v:012d}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/v={batch_id:012d}/a={uuid.uuid4().hex}")

@@ -171,6 +171,7 @@ def test_kneedle_picks_the_knee():
 def test_relational_helpers(spark):
     from tablecraft.operators import relational as rel
 
+    # made-up invoice numbers; "C" marks a credit note
     df = spark.createDataFrame(
         [(1, "C123", "x", 5.0), (2, "555", None, 3.0), (3, None, "y", None), (4, "777", "y", 1.0)],
         "id long, invoice string, label string, v double",
