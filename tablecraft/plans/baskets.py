@@ -212,6 +212,11 @@ def described_market_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploded.join(sides[0], "_rid").join(sides[1], "_rid").drop("_rid")
 
 
+def market_rules_described(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-market rules with each side's first recorded product descriptions, for display."""
+    return described_market_rules(spark, data_dir)
+
+
 def basket_product_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_from_rules(market_rules(spark, data_dir))
 

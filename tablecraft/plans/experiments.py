@@ -205,6 +205,13 @@ def ab_test_decision(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -
     )
 
 
+def experiment_decision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many experiments each test was chosen for, and the share of those that rejected."""
+    return ab_test_decision(spark, data_dir).groupBy("test").agg(
+        F.count(F.lit(1)).alias("experiments"), F.avg(F.col("reject").cast("double")).alias("reject_share")
+    )
+
+
 # Reference SQL (DuckDB) for the statistics that SQL can state exactly.
 _VALUES_SQL = """v AS (SELECT DISTINCT * FROM experiment_days),
 x AS (SELECT experiment_id, arm, purchase::DOUBLE AS x FROM v WHERE purchase IS NOT NULL)"""

@@ -192,3 +192,28 @@ def test_expected_purchases_expression_equals_numpy_curve(spark):
     expr = [r[0] for r in df.select(lt.expected_purchases_expr(m, F.col("frequency"), F.col("recency_weeks"), F.col("t_weeks"), 24.0)).collect()]
     curve = lt.expected_curve_numpy(m, [r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], [24.0])[:, 0]
     assert expr == pytest.approx(curve.tolist(), rel=1e-10)
+
+
+def test_rating_stream_survives_restarts(spark, sf0001):
+    """Ratings arrive in three runs on one checkpoint; re-ratings across runs keep the latest."""
+    from tablecraft.streaming.ratings import latest_per_pair, movie_stats, run_rating_upsert
+
+    ratings = spark.read.parquet(f"{sf0001}/movie_ratings.parquet")
+    work = tempfile.mkdtemp(prefix="rating-stream-")
+    src = os.path.join(work, "all")
+    os.makedirs(src)
+    parts = ratings.withColumn("_c", F.pmod(F.hash("user_id", "rated_at"), F.lit(3))).cache()
+    for c in range(3):
+        part = os.path.join(work, f"part{c}")
+        parts.where(F.col("_c") == c).drop("_c").coalesce(1).write.parquet(part)
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), os.path.join(src, f"{c}-{f}"))
+        got = run_rating_upsert(spark, src, os.path.join(work, "table"), os.path.join(work, "ckpt"), max_files_per_trigger=1)
+    want = movie_stats(latest_per_pair(ratings))
+    g = {r.movie_id: (r.raters, r.mean_rating, r.last_rated_at) for r in got.collect()}
+    w = {r.movie_id: (r.raters, r.mean_rating, r.last_rated_at) for r in want.collect()}
+    assert g.keys() == w.keys()
+    for k in w:
+        assert g[k][0] == w[k][0] and g[k][2] == w[k][2]
+        assert g[k][1] == pytest.approx(w[k][1])
