@@ -183,33 +183,26 @@ def country_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_rules(spark, data_dir)
 
 
-def describe_rules(rules: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Rules with each side's first recorded descriptions, for display."""
-    names = F.map_from_entries(F.collect_list(F.struct("stock_code", "description")))
-    lookup = descriptions.agg(names.alias("names"))
-    return rules.crossJoin(F.broadcast(lookup)).select(
-        "*",
-        F.transform("antecedent", lambda c: F.element_at("names", c)).alias("antecedent_descriptions"),
-        F.transform("consequent", lambda c: F.element_at("names", c)).alias("consequent_descriptions"),
-    ).drop("names")
-
-
 def described_market_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = market_rules(spark, data_dir)
+    """Market rules with the first recorded description of every code on each side.
+
+    Rules are keyed by (antecedent, consequent), which is unique; each side is
+    exploded with its positions, joined to the descriptions of the codes in use
+    and folded back in position order.
+    """
+    rules = materialize(market_rules(spark, data_dir))
     codes = rules.select(F.explode(F.concat("antecedent", "consequent")).alias("stock_code")).distinct()
     desc = description_lookup(invoice_lines(spark, data_dir)).join(codes, "stock_code", "left_semi")
-    exploded = rules.withColumn("_rid", F.monotonically_increasing_id())
-    sides = []
+    out = rules
     for side in ("antecedent", "consequent"):
-        e = exploded.select("_rid", F.posexplode(side).alias("_p", "stock_code")).join(desc, "stock_code", "left")
-        sides.append(
-            e.groupBy("_rid").agg(
-                F.transform(F.array_sort(F.collect_list(F.struct("_p", "description"))), lambda s: s["description"]).alias(
-                    f"{side}_descriptions"
-                )
+        e = rules.select("antecedent", "consequent", F.posexplode(side).alias("_p", "stock_code")).join(desc, "stock_code", "left")
+        names = e.groupBy("antecedent", "consequent").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("_p", "description"))), lambda s: s["description"]).alias(
+                f"{side}_descriptions"
             )
         )
-    return exploded.join(sides[0], "_rid").join(sides[1], "_rid").drop("_rid")
+        out = out.join(names, ["antecedent", "consequent"], "left")
+    return out
 
 
 def market_rules_described(spark: SparkSession, data_dir: str) -> DataFrame:
