@@ -183,24 +183,29 @@ def _at_most(df: DataFrame, col: str, k: int) -> bool:
 
 @dataclass(frozen=True)
 class RareEncoder:
-    rare: Mapping[str, list]
+    """Values whose share of all rows is below ``threshold`` become ``label``.
+
+    The fitted state is the set of frequent values, which has at most
+    1 / threshold members, so it stays small however many rare values exist.
+    """
+
+    frequent: Mapping[str, list]
     label: str = "Rare"
 
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str], threshold: float = 0.01, label: str = "Rare"):
-        """Values whose share of all rows is below ``threshold``; at most 1/threshold are frequent."""
         n = df.count()
-        rare = {}
+        frequent = {}
         for c in cols:
             counts = df.where(F.col(c).isNotNull()).groupBy(c).count()
-            rare[c] = [r[0] for r in counts.where(F.col("count") / F.lit(float(n)) < threshold).collect()]
-        return cls(rare, label)
+            frequent[c] = [r[0] for r in counts.where(F.col("count") / F.lit(float(n)) >= threshold).collect()]
+        return cls(frequent, label)
 
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns(
             {
-                c: F.when(F.col(c).isin(vals), F.lit(self.label)).otherwise(F.col(c)) if vals else F.col(c)
-                for c, vals in self.rare.items()
+                c: F.when(F.col(c).isNull() | F.col(c).isin(vals), F.col(c)).otherwise(F.lit(self.label))
+                for c, vals in self.frequent.items()
             }
         )
 
