@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import TABLE_DDL, read_table
+from ..sources.tables import read_table, table_schema
+
+INPUT_COLUMNS = table_schema("invoice_lines").fieldNames()
+
 
-INPUT_COLUMNS = [f.strip().split(" ")[0] for f in TABLE_DDL["invoice_lines"].split(",")]
 def _rules():
     """Validation rules in the order they are checked; the first failing rule names the status."""
     return [
