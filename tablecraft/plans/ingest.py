@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import read_table, table_schema
+from ..sources.tables import read_table, table_columns
 
-INPUT_COLUMNS = table_schema("invoice_lines").fieldNames()
+INPUT_COLUMNS = table_columns("invoice_lines")
 
 
 def _rules():

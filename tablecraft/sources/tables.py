@@ -68,6 +68,11 @@ class SchemaMismatch(ValueError):
     """Raised when a file's columns do not match the declared schema."""
 
 
+def table_columns(name: str) -> list[str]:
+    """Column names of a table in declared order (no Spark session needed)."""
+    return [field.strip().split(" ")[0] for field in TABLE_DDL[name].split(",")]
+
+
 def table_schema(name: str) -> StructType:
     """The declared schema of a table as a ``StructType``."""
     return StructType.fromDDL(TABLE_DDL[name])
