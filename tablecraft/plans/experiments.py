@@ -9,7 +9,6 @@ group is one arm's daily series, bounded by the experiment's length in days.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -9,12 +9,12 @@ several passes that quantile edges and ranks need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import clamp, elapsed_days, lookup, ntz
 from ..operators.materialize import materialize
-from ..operators.ranking import RANK, bin_by_edges, exact_quantiles, global_rank, quantile_edges, rank_score
+from ..operators.ranking import RANK, RepeatedEdges, bin_by_edges, exact_quantiles, global_rank, rank_score
 from ..sources.tables import read_table
 
 AS_OF = "2024-12-11 00:00:00"
@@ -101,8 +101,6 @@ def rfm_scores(metrics: DataFrame, q: int = 5) -> DataFrame:
     qs = exact_quantiles(metrics, ["recency", "monetary"], probs)
     for c in ("recency", "monetary"):
         if qs[c][0] is not None and len(set(qs[c])) != len(qs[c]):
-            from ..operators.ranking import RepeatedEdges
-
             raise RepeatedEdges(f"{c}: quantile edges repeat ({qs[c]})")
     n = metrics.count()
     ranked = global_rank(metrics, ["frequency", "customer_id"], tie_breaker=False, total=n)
@@ -218,8 +216,6 @@ def top_selling_products(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
         F.count_distinct("invoice").alias("invoices"),
     )
     top = per_code.orderBy(F.desc("total_quantity"), F.asc("stock_code")).limit(k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.desc("total_quantity"), F.asc("stock_code"))
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "stock_code", "total_quantity", "revenue",
