@@ -105,6 +105,17 @@ def compose_key(cols: Sequence[str | Column], sep: str = "_", upper: bool = True
     return F.concat_ws(sep, *parts)
 
 
+def regex_recode(c: str | Column, patterns: Sequence[tuple[str, str]], default: str | None = None) -> Column:
+    """Label by the first anchored regular expression that matches the whole value."""
+    x = col_(c).cast("string")
+    expr = None
+    for pattern, label in patterns:
+        cond = x.rlike(f"^(?:{pattern})$")
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    fallback = F.lit(default) if default is not None else F.lit(None).cast("string")
+    return expr.otherwise(fallback) if expr is not None else fallback
+
+
 def lookup(key: str | Column, mapping: Mapping, value_type: str | None = None) -> Column:
     """Map values through a literal dictionary; unknown keys give NULL."""
     pairs = []

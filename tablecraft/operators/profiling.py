@@ -129,24 +129,28 @@ def numeric_summary(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     return _frame(spark, rows, schema)
 
 
-def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
-    """Equal-width bin counts from min to max (last bin closed), empty bins included."""
-    spark = df.sparkSession
-    long = long_form(df, cols).where(F.col("value").isNotNull())
-    ext = long.groupBy("column").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n")
-    )
+def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20, by: str | None = None) -> DataFrame:
+    """Equal-width bin counts from min to max (last bin closed), empty bins included.
+
+    With ``by`` the range and counts are computed per group; ``density`` is
+    count / (non-null count x width), so each column's densities integrate to 1.
+    """
+    keys = ["column"] + ([by] if by else [])
+    long = long_form(df, cols, keep=[by] if by else []).where(F.col("value").isNotNull())
+    if by:
+        long = long.where(F.col(by).isNotNull())
+    ext = long.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("n"))
     ext = ext.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    binned = long.join(F.broadcast(ext), "column").withColumn(
+    binned = long.join(F.broadcast(ext) if not by else ext, keys).withColumn(
         "bin",
         F.when(F.col("w") == 0, F.lit(1)).otherwise(
             F.least(F.lit(bins), (F.lit(1) + F.floor((F.col("value") - F.col("lo")) / F.col("w"))).cast("int"))
         ).cast("int"),
     )
-    counts = binned.groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = ext.select("column", "lo", "w", "n", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return grid.join(counts, ["column", "bin"], "left").select(
-        "column",
+    counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = ext.select(*keys, "lo", "w", "n", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return grid.join(counts, [*keys, "bin"], "left").select(
+        *keys,
         F.col("bin").cast("int"),
         (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
         (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),

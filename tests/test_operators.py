@@ -189,3 +189,25 @@ def test_relational_helpers(spark):
     assert rel.coerce_numeric(spark.createDataFrame([(" ",), ("2.5",)], "t string"), "t").collect()[0][0] is None
     wide = rel.pivot_wide(df.where(F.col("label").isNotNull()), ["invoice"], "label", "v", "sum", fill=0)
     assert set(wide.columns) == {"invoice", "x", "y"}
+
+
+def test_regex_recode_first_match_wins(spark):
+    from tablecraft.functions.expressions import regex_recode
+
+    df = spark.createDataFrame([("11",), ("15",), ("33",), ("55",), ("x",)], "code string")
+    rules = [("[1-2][1-2]", "low"), ("[1-2][3-5]", "mixed"), ("3[3]", "middle"), ("5[4-5]", "high")]
+    assert [r[0] for r in df.select(regex_recode("code", rules)).collect()] == ["low", "mixed", "middle", "high", None]
+
+
+def test_grouped_histogram_counts_every_value(spark):
+    from tablecraft.operators.profiling import histogram
+
+    rng = np.random.default_rng(6)
+    pdf = pd.DataFrame({"g": rng.choice(["a", "b"], 400), "x": rng.normal(size=400)})
+    out = histogram(spark.createDataFrame(pdf), ["x"], 10, by="g").toPandas()
+    for g, part in pdf.groupby("g"):
+        mine = out[out.g == g].sort_values("bin")
+        assert mine["count"].sum() == len(part) and len(mine) == 10
+        want, _ = np.histogram(part.x, bins=10)
+        assert mine["count"].tolist() == want.tolist()
+        assert (mine["density"] * (mine["upper"] - mine["lower"])).sum() == pytest.approx(1.0)
