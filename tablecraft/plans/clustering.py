@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import elapsed_days, ntz
 from ..operators.kmeans import best_per_k, fit_grid, nearest_centre
-from ..operators.materialize import materialize
+from ..operators.materialize import materialize, sized
 from ..operators.prep import ColumnScaler
 from ..sources.tables import read_table
 from .features import AREA_INDICATORS
@@ -62,7 +62,7 @@ def segment(df: DataFrame, key: str, cols: Sequence[str], order_by: str, ks=K_RA
     zcols = [f"z_{c}" for c in cols]
     scaler = ColumnScaler.fit_standard(df, cols)
     scaled = scaler.transform(df.select(key, *cols)).withColumnsRenamed(dict(zip(cols, zcols)))
-    points = materialize(scaled.select(key, *zcols)).cache()
+    points = materialize(sized(scaled.select(key, *zcols))).cache()
     best, chosen = elbow_fits(points, zcols, ks)
     fit = best[chosen]
     j = list(cols).index(order_by)
@@ -93,7 +93,7 @@ def customer_rfm_metrics(spark: SparkSession, data_dir: str, as_of: str = AS_OF)
 
 
 def customer_rfm_segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
-    metrics = materialize(customer_rfm_metrics(spark, data_dir))
+    metrics = materialize(sized(customer_rfm_metrics(spark, data_dir)))
     return segment(metrics, "customer_id", ["recency", "frequency", "monetary"], "recency")
 
 
@@ -109,7 +109,7 @@ def area_segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
 def area_elbow_search(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = read_table(spark, data_dir, "area_indicators")
     scaled = ColumnScaler.fit_standard(areas, AREA_INDICATORS).transform(areas)
-    points = materialize(scaled.select(*AREA_INDICATORS)).cache()
+    points = materialize(sized(scaled.select(*AREA_INDICATORS))).cache()
     best, chosen = elbow_fits(points, AREA_INDICATORS)
     return spark.createDataFrame(
         [(k, float(best[k].inertia), k == chosen) for k in sorted(best)], "k int, inertia double, elbow boolean"
