@@ -211,3 +211,18 @@ def test_grouped_histogram_counts_every_value(spark):
         want, _ = np.histogram(part.x, bins=10)
         assert mine["count"].tolist() == want.tolist()
         assert (mine["density"] * (mine["upper"] - mine["lower"])).sum() == pytest.approx(1.0)
+
+
+def test_inverse_scaling_and_ordered_dedup(spark):
+    from tablecraft.operators import relational as rel
+    from tablecraft.operators.prep import ColumnScaler
+
+    df = spark.createDataFrame([(1, 3.0), (2, 7.0), (3, 7.0), (4, -2.0)], "id long, x double")
+    for fit in (ColumnScaler.fit_standard, ColumnScaler.fit_minmax, ColumnScaler.fit_robust):
+        scaler = fit(df, ["x"])
+        back = scaler.inverse(scaler.transform(df)).orderBy("id").collect()
+        assert [r.x for r in back] == pytest.approx([3.0, 7.0, 7.0, -2.0])
+    dup = spark.createDataFrame([("a", 2), ("a", 1), ("b", 5)], "k string, t long")
+    assert sorted((r.k, r.t) for r in rel.deduplicate(dup, ["k"], ["t"]).collect()) == [("a", 1), ("b", 5)]
+    ht = rel.head_tail(df, 1, ["id"]).collect()
+    assert sorted((r.part, r.id) for r in ht) == [("head", 1), ("tail", 4)]
