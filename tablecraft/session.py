@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -34,15 +35,18 @@ def local_session(app: str = "tablecraft", cores: int | str = "*", partitions: i
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the session.
 
-    A cluster names it in ``spark.checkpoint.dir``; that setting always wins.
-    Only when nothing is configured (a local test session) is a fresh folder
-    created under the system temporary directory.
+    A cluster names it in ``spark.checkpoint.dir``; that setting always wins,
+    and a session on a cluster must have it, as executors can't see each
+    other's temporary folders.  Only a local session without the setting gets
+    a fresh folder under the system temporary directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if not configured and not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="tablecraft-ckpt-")
     sc.setCheckpointDir(configured)
