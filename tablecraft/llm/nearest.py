@@ -54,39 +54,40 @@ class VantageTree:
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         # the order of a query's products doesn't depend on its length, distances are tightest at the shard's own
         stretch = self.longest / np.linalg.norm(queries, axis=1)
-        self._visit(0, len(self.ids), np.arange(len(queries)), query_ids, queries, stretch, relaxation)
+        home = np.zeros(len(queries), np.int64)
+        for going_home in (True, False):  # first each query's own leaf, which gives a bound, then all others within reach
+            todo = [(0, len(self.ids), np.arange(len(queries)))]
+            while todo:
+                low, high, active = todo.pop()
+                if not len(active):
+                    continue
+                if (low, high) not in self.nodes:
+                    if going_home:
+                        home[active] = low
+                    self._compare(low, high, active if going_home else active[home[active] != low], query_ids, queries)
+                    continue
+                vantage, radius, middle = self.nodes[low, high]
+                away = self._distance(queries[active] @ vantage, stretch[active]) - radius
+                reach = 0 if going_home else self._distance(self.best[active, -1], stretch[active]) + 1e-6 * self.longest
+                todo += [(low, middle, active[away * relaxation < reach]), (middle, high, active[away * relaxation >= -reach])]
         return self.found, self.best
 
     def _distance(self, products: np.ndarray, stretch: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(2 * self.longest * self.longest - 2 * products * stretch, 0))
 
-    def _visit(self, low: int, high: int, active: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, stretch: np.ndarray, relaxation: float) -> None:
-        if not len(active):
-            return
-        if (low, high) not in self.nodes:
-            leaf = self.vectors[low:high]
-            rough = queries[active] @ leaf.T
-            rows = active[(rough >= self.best[active, -1:] - 1e-9 * (1 + np.abs(rough))).any(axis=1)]
-            # einsum adds up each product in the same order, so equal vectors tie exactly
-            scores = np.einsum("qd,nd->qn", queries[rows], leaf)
-            ids = np.broadcast_to(self.ids[low:high], scores.shape)
-            scores[ids == query_ids[rows, None]] = -np.inf
-            scores, ids = np.hstack([self.best[rows], scores]), np.hstack([self.found[rows], ids])
-            ids[np.isneginf(scores)] = np.iinfo(np.int64).max
-            first = np.lexsort((ids, -scores), axis=1)[:, : self.best.shape[1]]
-            self.best[rows], self.found[rows] = np.take_along_axis(scores, first, 1), np.take_along_axis(ids, first, 1)
-            return
-        vantage, radius, middle = self.nodes[low, high]
-        away = self._distance(queries[active] @ vantage, stretch[active]) - radius
-        sides = [(low, middle), (middle, high)]
-        for nearer in (True, False):
-            for side, (start, end) in zip((away < 0, away >= 0), sides, strict=True):
-                chosen = side if nearer else ~side
-                if not nearer:
-                    reach = self._distance(self.best[active, -1], stretch[active]) if len(active) else away
-                    reach[np.isneginf(self.best[active, -1])] = np.inf
-                    chosen = chosen & (np.abs(away) * relaxation <= reach + 1e-6 * self.longest)
-                self._visit(start, end, active[chosen], query_ids, queries, stretch, relaxation)
+    def _compare(self, low: int, high: int, active: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> None:
+        """Put a leaf's points among the best of the given queries."""
+        leaf = self.vectors[low:high]
+        rough = queries[active] @ leaf.T
+        rows = active[(rough >= self.best[active, -1:] - 1e-9 * (1 + np.abs(rough))).any(axis=1)]
+        # einsum adds up each product in the same order, so equal vectors tie exactly
+        scores = np.einsum("qd,nd->qn", queries[rows], leaf)
+        ids = np.broadcast_to(self.ids[low:high], scores.shape)
+        scores[ids == query_ids[rows, None]] = -np.inf
+        scores, ids = np.hstack([self.best[rows], scores]), np.hstack([self.found[rows], ids])
+        ids[np.isneginf(scores)] = np.iinfo(np.int64).max
+        first = np.lexsort((ids, -scores), axis=1)[:, : self.best.shape[1]]
+        self.best[rows], self.found[rows] = np.take_along_axis(scores, first, 1), np.take_along_axis(ids, first, 1)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, relaxation: float = 1.0) -> DataFrame:
