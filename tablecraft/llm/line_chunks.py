@@ -50,7 +50,7 @@ def _places(docs: DataFrame, mean_lines: int, least_lines: int, with_text: bool)
         for batch in batches:
             rows = batch.to_pydict()
             found = []
-            for i, text in enumerate(rows["text"]):
+            for i, text in enumerate(rows["text"] if "text" in rows else [row["text"] for row in rows["row"]]):
                 listed = set(rows["places"][i]) if with_text else None
                 for place, chunk in enumerate(chunks(text or "", mean_lines)):
                     if (listed is None or place in listed) and (body := _body(chunk, least_lines)) is not None:
@@ -77,7 +77,8 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES, least_
     places = _places(packed.select(*key, "row.text"), mean_lines, least_lines, with_text=False).distinct()
     common = places.groupBy("chunk").agg(F.count("*").alias("n")).where("n > 1").select("chunk")
     suspects = places.join(common, "chunk").groupBy(*key).agg(F.collect_list("place").alias("places"))
-    bodies = _places(packed.join(suspects.hint("shuffle_hash"), key).select(*key, "row.text", "places"), mean_lines, least_lines, with_text=True)
+    # whole rows go in, so that this join and the last one share one shuffle of the documents
+    bodies = _places(packed.join(suspects.hint("shuffle_hash"), key), mean_lines, least_lines, with_text=True)
     firsts = bodies.groupBy("chunk", "body").agg(F.min(F.struct(*key, "place")).alias("kept"))
     repeated = bodies.join(firsts, ["chunk", "body"]).where(F.struct(*key, "place") != F.col("kept"))
     dropped = repeated.groupBy(*key).agg(F.collect_set("place").alias("dropped"))
