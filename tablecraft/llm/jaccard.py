@@ -8,9 +8,10 @@ A token-group matrix join.  Each document is a set of hashed n-grams.
   meet on hashes of whole parts, so a passage shared by many documents brings none
   together, and no link is missed.
 * Documents that meet are put into groups around their most common part, in as many
-  groups as their size asks for.  A group keeps the union of its n-grams.  A query
-  opens a group only if its overlap with that union could reach the threshold, and is
-  then compared with all members at once.  Only labels leave a group, never its pairs.
+  groups as their size asks for.  A group keeps the union of its n-grams as a bitmap of
+  hashed columns.  A query opens another group only if its overlap with that union
+  could reach the threshold; whole texts go to opened groups alone, where a query is
+  compared with all members at once.  Only labels leave a group, never its pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.batches import identified, read_table, stored
+from tablecraft.llm.batches import add_columns, identified, read_table, stored
 from tablecraft.llm.components import components
 from tablecraft.llm.words import LOWER_ASCII, find_words, mix, runs, span_sums, text_slices
 
@@ -122,6 +123,39 @@ def linked(queries: Sets, group: Sets, percent: int) -> np.ndarray:
     return links
 
 
+def bitmaps(sets: Sets) -> pa.ListArray:
+    """The hashed columns of each set, in 64-bit words; eight to sixteen columns for each n-gram."""
+    columns = 64 << np.ceil(np.log2(np.maximum(sets.sizes / 8, 1))).astype(np.int64)
+    ends = np.cumsum(columns)
+    bits = np.zeros(ends[-1] if len(ends) else 0, bool)
+    bits[np.repeat(ends - columns, sets.sizes) + (sets.grams % np.repeat(columns, sets.sizes).astype(np.uint64)).astype(np.int64)] = True
+    words = np.packbits(bits, bitorder="little").view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends // 64), pa.int32()), pa.array(words))
+
+
+def _unions(members: DataFrame) -> DataFrame:
+    """The bitmap union of each group, as wide as its narrowest member."""
+    width = members.groupBy("group").agg(F.min(F.size("bitmap")).alias("width"))
+    words = members.select("group", F.posexplode("bitmap").alias("at", "word")).join(width, "group")
+    words = words.groupBy("group", (F.col("at") % F.col("width")).alias("at")).agg(F.bit_or("word").alias("word"))
+    return words.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words")).select(F.col("group").alias("other"), F.col("words.word").alias("union"))
+
+
+def _may_open(percent: int):
+    """Whether so few columns of a query are missing from a group's union that a member could link with it."""
+
+    def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        opens = []
+        for own, union, size in zip(batch.column("bitmap"), batch.column("union"), batch.column("n_shingles").to_pylist(), strict=True):
+            own, union = own.values.to_numpy(), union.values.to_numpy()
+            width = min(len(own), len(union))
+            own, union = (np.bitwise_or.reduce(x.reshape(-1, width), axis=0) for x in (own, union))
+            opens.append(100 * int(np.bitwise_count((own & ~union).view(np.uint64)).sum()) <= (100 - percent) * size)
+        return {"opens": pa.array(opens, pa.bool_())}
+
+    return compute
+
+
 def _labels(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The smallest id that each row and column reaches over the links of one comparison."""
     left, right = left.copy(), right.copy()
@@ -156,7 +190,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
                 bounds = np.append(sets.starts, len(sets.grams))
                 codes = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets.grams ^ salt))]) for salt in (_PART, _LEVEL)]
                 codes = [pa.array((c[bounds[1:]] - c[bounds[:-1]]).view(np.int64)) for c in codes]
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, end - row), pa.array(sets.sizes), *codes], names=["id", "n_shingles", "code", "check"])
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, end - row), pa.array(sets.sizes), *codes, bitmaps(sets)], names=["id", "n_shingles", "code", "check", "bitmap"])
 
     def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,7 +199,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
                 part, owner = part_hashes(shingle_sets(data, offsets, length), percent)
                 yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(ids[row + owner])], names=["part", "id"])
 
-    rows = stored(slim.mapInArrow(prints, "id long, n_shingles long, code long, check long"))
+    rows = stored(slim.mapInArrow(prints, "id long, n_shingles long, code long, check long, bitmap array<long>"))
     equal = rows.where("n_shingles > 0").groupBy("n_shingles", "code", "check").agg(F.min("id").alias("low"))
     copies = rows.join(equal, ["n_shingles", "code", "check"]).where("id > low").select(F.col("id").alias("high"), "low")
     distinct = equal.groupBy(F.col("low").alias("id")).agg(F.sum("n_shingles").alias("weight"))
@@ -179,12 +213,17 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     home = met.groupBy("id", "weight").agg(F.max(F.struct("n", "part")).alias("home"))
     chunks = home.groupBy("home").agg(F.ceil(F.sum("weight") / GROUP_SHINGLES).alias("chunks"))
     groups = stored(home.join(chunks, "home").select("id", F.xxhash64("home.part", F.pmod(F.xxhash64("id"), F.col("chunks"))).alias("group")))
-    seen = met.join(groups, "id").select("part", "group").distinct()
-    pairs = seen.join(seen.select("part", F.col("group").alias("other")), "part").where("group <= other").select("group", "other").distinct()
-
-    members = slim.join(groups, "id")
-    near = pairs.join(members, "group").withColumn("query", F.lit(True))
-    far = pairs.where("group < other").join(members.withColumnRenamed("group", "other"), "other").withColumn("query", F.lit(False))
+    seen = met.select("id", "part").join(groups, "id")
+    others = seen.select("part", F.col("group").alias("other")).distinct()
+    queries = seen.join(others, "part").where("group != other").select("id", "group", "other").distinct()
+    members = groups.join(rows.select("id", "n_shingles", "bitmap"), "id")
+    asked = queries.join(members.select("id", "n_shingles", "bitmap"), "id").join(_unions(members), "other")
+    asked = add_columns(asked, _may_open(percent), {"opens": "boolean"}, drop=("bitmap", "union", "n_shingles")).where("opens")
+    visits = stored(asked.select(F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other"), "id", (F.col("group") < F.col("other")).alias("query")).distinct())
+    mutual = visits.groupBy("group", "other").agg(F.min("query").alias("a"), F.max("query").alias("b")).where("a != b").select("group", "other")
+    several = groups.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
+    own = groups.join(several, "group").select("group", F.col("group").alias("other"), "id", F.lit(True).alias("query"))
+    opened = slim.join(visits.join(mutual, ["group", "other"]).unionByName(own), "id").groupBy("group", "other")
 
     def compare(table: pa.Table) -> pa.Table:
         sides = [table.filter(table.column("query")), table.filter(pa.compute.invert(table.column("query")))]
@@ -201,8 +240,6 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         some = number > 0
         return pa.table({"id": found[some], "label": labels[some], "n_links": number[some].astype(np.int64)})
 
-    columns = ["group", "other", "id", "text", "query"]
-    opened = near.select(columns).unionByName(far.select(columns)).groupBy("group", "other")
     links = stored(opened.applyInArrow(compare, "id long, label long, n_links long"))
 
     reached = components(copies.unionByName(links.where("id > label").select(F.col("id").alias("high"), F.col("label").alias("low"))))
