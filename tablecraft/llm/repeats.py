@@ -36,16 +36,13 @@ def _spans(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     count = len(words.hashes) - length + 1
     if count < 1:
         return tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64))
-    least, at = grams[:count].copy(), np.zeros(count, np.int64)
+    least = grams[:count].copy()
     for shift in range(1, length - SEED_WORDS + 1):
-        smaller = grams[shift : shift + count] < least
-        least[smaller] = grams[shift : shift + count][smaller]
-        at[smaller] = shift
-    at += np.arange(count)
+        np.minimum(least, grams[shift : shift + count], out=least)
     doc = words.text_of_word()
     whole = np.flatnonzero(doc[:count] == doc[length - 1 :])
     new = np.ones(len(whole), bool)
-    new[1:] = (at[whole][1:] != at[whole][:-1]) | (np.diff(whole) != 1)
+    new[1:] = (least[whole][1:] != least[whole][:-1]) | (np.diff(whole) != 1)
     first = whole[new]
     number = np.diff(np.append(np.flatnonzero(new), len(whole)))
     return least[first] >> np.uint64(24), span_sums(words.hashes, first, first + number + length - 1), first, number
