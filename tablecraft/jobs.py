@@ -119,12 +119,12 @@ def run_ingest(spark: SparkSession, data: str, out: str) -> dict:
 
 
 def run_customers(spark: SparkSession, data: str, out: str) -> dict:
-    table = customers.run_customer_upsert(spark, data, f"{out}/table", f"{out}/checkpoint", file_glob="invoice_lines*.parquet")
+    table = customers.run_customer_upsert(spark, f"{data}/invoice_lines*.parquet", f"{out}/table", f"{out}/checkpoint")
     return {"customers": table.count()}
 
 
 def run_ratings(spark: SparkSession, data: str, out: str) -> dict:
-    stats = ratings.run_rating_upsert(spark, data, f"{out}/table", f"{out}/checkpoint", file_glob="movie_ratings*.parquet")
+    stats = ratings.run_rating_upsert(spark, f"{data}/movie_ratings*.parquet", f"{out}/table", f"{out}/checkpoint")
     write_table(stats, f"{out}/movie_stats")
     return {"movies": stats.count()}
 

@@ -2,11 +2,10 @@
 
 The naive plan self-joins the rating table on the user and emits every pair of
 items each user rated, then aggregates.  Here ratings are hash-partitioned by
-user and every task folds a chunk of users into dense item-by-item sums with
-numpy (``X^T X``, ``X^T M``, ``M^T M`` for ratings ``X`` and rated-mask ``M``).
-Only those per-task partial sums cross the shuffle, so the exchanged volume is
-bounded by tasks x items^2 instead of sum over users of (items rated)^2.
-The item index must be small enough for a dense matrix; it is checked.
+user, and every task folds runs of whole users into item-by-item sums with numpy
+(``X^T X``, ``X^T M``, ``M^T M`` for ratings ``X`` and rated-mask ``M``), one tile
+of items against another at a time.  Memory is bounded by tiles, not by the number
+of items, and Spark adds up a task's sums before the shuffle.
 """
 
 from __future__ import annotations
@@ -16,85 +15,60 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ITEMS = 5000
-USERS_PER_CHUNK = 4096
-_SUMS_SCHEMA = "i int, j int, n long, sx double, sy double, sxx double, syy double, sxy double"
+TILE_ITEMS = 2048
+CHUNK_ROWS = 1 << 17
+_SUMS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
 
 
-class TooManyItems(ValueError):
-    """More items than a dense per-task Gram matrix can hold."""
+def _tile_sums(users: np.ndarray, items: np.ndarray, ratings: np.ndarray, index: np.ndarray, tile: int):
+    """Sums over common raters for every ordered pair of distinct items, by pairs of tiles."""
+    _, row = np.unique(users, return_inverse=True)
+    column = np.searchsorted(index, items)
+    blocks = {}
+    for t in np.unique(column // tile).tolist():
+        own = column // tile == t
+        x, m = np.zeros((2, row.max() + 1, tile))
+        x[row[own], column[own] - t * tile] = ratings[own]
+        m[row[own], column[own] - t * tile] = 1.0
+        blocks[t] = x, m
+    for a, (x, m) in blocks.items():
+        for b, (y, k) in blocks.items():
+            n = m.T @ k
+            i, j = np.nonzero(n)
+            keep = (i + a * tile) != (j + b * tile)
+            i, j = i[keep], j[keep]
+            sums = (n, x.T @ k, m.T @ y, (x * x).T @ k, m.T @ (y * y), x.T @ y)
+            pairs = {"item_a": index[i + a * tile], "item_b": index[j + b * tile]}
+            yield pd.DataFrame(pairs | {name: s[i, j] for name, s in zip(_SUMS, sums, strict=True)})
 
 
-def _gram_sums(n_items: int):
-    def fold(batches):
-        acc = None
-        pending = []
-        size = 0
-
-        def flush(frames, acc):
-            pdf = pd.concat(frames, ignore_index=True)
-            users, uidx = np.unique(pdf["u"].to_numpy(), return_inverse=True)
-            x = np.zeros((len(users), n_items))
-            m = np.zeros((len(users), n_items))
-            x[uidx, pdf["i"].to_numpy()] = pdf["r"].to_numpy(float)
-            m[uidx, pdf["i"].to_numpy()] = 1.0
-            parts = (m.T @ m, x.T @ m, (x * x).T @ m, x.T @ x)
-            if acc is None:
-                return [p.copy() for p in parts]
-            return [a + p for a, p in zip(acc, parts)]
-
-        for b in batches:
-            pending.append(b)
-            size += len(b)
-            if size >= USERS_PER_CHUNK * 8:
-                acc = flush(pending, acc)
-                pending, size = [], 0
-        if pending:
-            acc = flush(pending, acc)
-        if acc is None:
-            return
-        cnt, sx, sxx, sxy = acc
-        ii, jj = np.nonzero(cnt)
-        keep = ii != jj
-        ii, jj = ii[keep], jj[keep]
-        yield pd.DataFrame(
-            {
-                "i": ii.astype("int32"), "j": jj.astype("int32"), "n": cnt[ii, jj].astype("int64"),
-                "sx": sx[ii, jj], "sy": sx[jj, ii], "sxx": sxx[ii, jj], "syy": sxx[jj, ii], "sxy": sxy[ii, jj],
-            }
-        )
-
-    return fold
-
-
-def item_correlations(ratings: DataFrame, user: str, item: str, rating: str) -> DataFrame:
+def item_correlations(ratings: DataFrame, user: str, item: str, rating: str, tile: int = TILE_ITEMS, chunk: int = CHUNK_ROWS) -> DataFrame:
     """``(item_a, item_b, n, corr)`` for ordered pairs of distinct items with common raters.
 
-    ``ratings`` holds at most one row per (user, item).  corr is NULL when
-    fewer than 2 common raters or either side is constant over them.
+    ``ratings`` holds at most one row per (user, item); items are whole numbers.
+    corr is NULL when fewer than 2 common raters or either side is constant over them.
     """
-    items = ratings.select(item).distinct()
-    n_items = items.count()
-    if n_items > MAX_ITEMS:
-        raise TooManyItems(f"{n_items} items; the dense per-task similarity is limited to {MAX_ITEMS}")
-    index = [r[0] for r in items.orderBy(item).collect()]
-    pos = F.create_map(*[x for k, v in enumerate(index) for x in (F.lit(v), F.lit(k))])
-    coded = ratings.select(
-        F.col(user).alias("u"), F.element_at(pos, F.col(item)).cast("int").alias("i"), F.col(rating).cast("double").alias("r")
-    ).repartition("u")
-    sums = coded.mapInPandas(_gram_sums(n_items), _SUMS_SCHEMA)
-    total = sums.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]])
-    n = F.col("n").cast("double")
+    index = np.array([r[0] for r in ratings.select(item).distinct().orderBy(item).collect()], dtype=np.int64)
+
+    def fold(batches):
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if len(held) >= chunk:  # the last user may go on in the next batch
+                last = held["u"] == held["u"].iloc[-1]
+                done, held = held[~last], held[last]
+                if len(done):
+                    yield from _tile_sums(done["u"].to_numpy(), done["i"].to_numpy(), done["r"].to_numpy(), index, tile)
+        if held is not None and len(held):
+            yield from _tile_sums(held["u"].to_numpy(), held["i"].to_numpy(), held["r"].to_numpy(), index, tile)
+
+    rows = ratings.select(F.col(user).alias("u"), F.col(item).cast("long").alias("i"), F.col(rating).cast("double").alias("r"))
+    sums = rows.repartition("u").sortWithinPartitions("u").mapInPandas(fold, "item_a long, item_b long, " + ", ".join(f"{c} double" for c in _SUMS))
+    total = sums.groupBy("item_a", "item_b").agg(*[F.sum(c).alias(c) for c in _SUMS])
+    n = F.col("n")
     vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
     vy = n * F.col("syy") - F.col("sy") * F.col("sy")
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
     tol = 1e-9
-    ok = (F.col("n") >= 2) & (vx > F.lit(tol) * n * F.col("sxx")) & (vy > F.lit(tol) * n * F.col("syy"))
-    corr = F.when(ok, cov / F.sqrt(vx * vy))
-    back = F.array(*[F.lit(v) for v in index])
-    return total.select(
-        F.element_at(back, F.col("i") + 1).alias("item_a"),
-        F.element_at(back, F.col("j") + 1).alias("item_b"),
-        F.col("n"),
-        corr.alias("corr"),
-    )
+    ok = (n >= 2) & (vx > F.lit(tol) * n * F.col("sxx")) & (vy > F.lit(tol) * n * F.col("syy"))
+    return total.select("item_a", "item_b", n.cast("long").alias("n"), F.when(ok, cov / F.sqrt(vx * vy)).alias("corr"))

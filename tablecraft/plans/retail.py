@@ -9,6 +9,8 @@ several passes that quantile edges and ranks need.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,15 +94,17 @@ def rfm_metrics(clean: DataFrame, as_of: str = AS_OF) -> DataFrame:
     ).where(F.col("monetary") > 0)
 
 
-def rfm_scores(metrics: DataFrame, q: int = 5) -> DataFrame:
+def rfm_scores(metrics: DataFrame, q: int = 5, distinct_edges: bool = False) -> DataFrame:
     """Quintile scores: recency (reversed) and monetary from exact edges, frequency from its rank.
 
+    A score counts the edges strictly below a value, so repeated edges skip a score;
+    with ``distinct_edges`` they raise instead.
     ``metrics`` should be materialised: edges and ranks each read it.
     """
     probs = [i / q for i in range(1, q)]
     qs = exact_quantiles(metrics, ["recency", "monetary"], probs)
     for c in ("recency", "monetary"):
-        if qs[c][0] is not None and len(set(qs[c])) != len(qs[c]):
+        if distinct_edges and qs[c][0] is not None and len(set(qs[c])) != len(qs[c]):
             raise RepeatedEdges(f"{c}: quantile edges repeat ({qs[c]})")
     n = metrics.count()
     ranked = global_rank(metrics, ["frequency", "customer_id"], tie_breaker=False, total=n)
@@ -159,45 +163,36 @@ def rfm_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = rfm_scores(customer_metrics(spark, data_dir))
+    scored = rfm_scores(customer_metrics(spark, data_dir), distinct_edges=True)
     return scored.select(
         "customer_id", "recency_score", "frequency_score", "monetary_score",
         F.concat(F.col("recency_score").cast("string"), F.col("frequency_score").cast("string")).alias("rf_code"),
     )
 
 
-APPROX_MIN_CUSTOMERS = 10_000
-
-
 def approx_rfm_scores(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """RFM scores with recency and monetary cut points from ``percentile_approx``.
 
-    One aggregation pass replaces the range sort for the two cut-point sets.
-    The sketch's rank error is at most n / accuracy, and it returns an order
-    statistic rather than interpolating (one more rank), so below
-    ``APPROX_MIN_CUSTOMERS`` customers the exact cut points are used: there the
-    allowance of 0.001 n ranks is smaller than one rank.  The frequency score
-    stays rank-based.
+    One aggregation pass replaces the range sort for the two cut-point sets.  The
+    sketch is asked for the order statistic just below each interpolated percentile,
+    which cuts the values at the same place; its rank error is at most n / accuracy.
+    The frequency score stays rank-based.
     """
     metrics = customer_metrics(spark, data_dir)
-    probs = [0.2, 0.4, 0.6, 0.8]
     n = metrics.count()
-    if n <= APPROX_MIN_CUSTOMERS:
-        qs = exact_quantiles(metrics, ["recency", "monetary"], probs)
-        r_edges, m_edges = qs["recency"], qs["monetary"]
-    else:
-        row = metrics.agg(
-            F.percentile_approx("recency", probs, accuracy).alias("r"),
-            F.percentile_approx("monetary", probs, accuracy).alias("m"),
-        ).first()
-        r_edges = [float(x) for x in (row["r"] or [])]
-        m_edges = [float(x) for x in (row["m"] or [])]
+    probs = [(math.floor((n - 1) * q / 5) + 0.5) / max(n, 1) for q in range(1, 5)] if n else [0.2, 0.4, 0.6, 0.8]
+    row = metrics.agg(
+        F.percentile_approx("recency", probs, accuracy).alias("r"),
+        F.percentile_approx("monetary", probs, accuracy).alias("m"),
+    ).first()
+    r_edges = [float(x) for x in (row["r"] or [])]
+    m_edges = [float(x) for x in (row["m"] or [])]
     ranked = global_rank(metrics, ["frequency", "customer_id"], tie_breaker=False, total=n)
     scored = ranked.select(
         "customer_id",
-        (F.lit(6) - bin_by_edges("recency", [e for e in r_edges if e is not None])).cast("int").alias("recency_score"),
+        (F.lit(6) - bin_by_edges("recency", r_edges)).cast("int").alias("recency_score"),
         rank_score(RANK, n, 5).alias("frequency_score"),
-        bin_by_edges("monetary", [e for e in m_edges if e is not None]).alias("monetary_score"),
+        bin_by_edges("monetary", m_edges).alias("monetary_score"),
     )
     return scored.withColumn(
         "rf_code", F.concat(F.col("recency_score").cast("string"), F.col("frequency_score").cast("string"))

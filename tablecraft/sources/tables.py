@@ -82,6 +82,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The same table for a file stream, which takes a single file only through a pattern."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = True) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..plans.retail import clean_condition
 from ..session import scratch_dir
-from ..sources.tables import table_schema
+from ..sources.tables import stream_path, table_schema
 from .versioned import VersionedTable
 
 CUSTOMER_COLUMNS = ["customer_id", "first_purchase", "last_purchase", "frequency", "lines", "monetary"]
@@ -64,19 +64,16 @@ def merge_customers(spark: SparkSession, batch: DataFrame, batch_id: int, pairs:
 
 def run_customer_upsert(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
-    """Process every available file of ``source_dir`` (declared schema) and return the customer table."""
+    """Process every available file of ``source``, a file, a folder or a glob pattern, (declared schema) and return the customer table."""
     reader = spark.readStream.schema(table_schema("invoice_lines"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source_dir)
+    stream = reader.parquet(source)
     pairs = VersionedTable(spark, f"{table_dir}/pairs")
     customers = VersionedTable(spark, f"{table_dir}/customers")
     query = (
@@ -95,7 +92,7 @@ def run_customer_upsert(
 def invoice_stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the invoice table into a fresh folder under the checkpoint directory."""
     run = scratch_dir(spark, f"customer-upsert-{uuid.uuid4().hex}")
-    return run_customer_upsert(spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="invoice_lines.parquet")
+    return run_customer_upsert(spark, stream_path(data_dir, "invoice_lines"), f"{run}/table", f"{run}/checkpoint")
 
 
 def customer_metrics_batch(lines: DataFrame) -> DataFrame:

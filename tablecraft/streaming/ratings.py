@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
-from ..sources.tables import table_schema
+from ..sources.tables import stream_path, table_schema
 from .versioned import VersionedTable
 
 
@@ -38,20 +38,17 @@ def movie_stats(current: DataFrame) -> DataFrame:
 
 def run_rating_upsert(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     reader = spark.readStream.schema(table_schema("movie_ratings"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     current = VersionedTable(spark, f"{table_dir}/current")
     query = (
-        reader.parquet(source_dir)
+        reader.parquet(source)
         .writeStream.foreachBatch(lambda df, bid: merge_ratings(df, bid, current))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -66,7 +63,7 @@ def run_rating_upsert(
 
 def rating_stream_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, f"rating-upsert-{uuid.uuid4().hex}")
-    return run_rating_upsert(spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="movie_ratings.parquet")
+    return run_rating_upsert(spark, stream_path(data_dir, "movie_ratings"), f"{run}/table", f"{run}/checkpoint")
 
 
 RATING_STREAM_MOVIE_STATS_SQL = """

@@ -194,9 +194,9 @@ def test_relational_helpers(spark):
 def test_regex_recode_first_match_wins(spark):
     from tablecraft.functions.expressions import regex_recode
 
-    df = spark.createDataFrame([("11",), ("15",), ("33",), ("55",), ("x",)], "code string")
-    rules = [("[1-2][1-2]", "low"), ("[1-2][3-5]", "mixed"), ("3[3]", "middle"), ("5[4-5]", "high")]
-    assert [r[0] for r in df.select(regex_recode("code", rules)).collect()] == ["low", "mixed", "middle", "high", None]
+    df = spark.createDataFrame([("EU-007",), ("EU-9",), ("US-1",), ("eu-1",), ("",)], "parcel string")
+    rules = [(r"EU-0\d+", "express"), (r"EU-\d+", "europe"), (r"[A-Z]{2}-\d+", "abroad")]
+    assert [r[0] for r in df.select(regex_recode("parcel", rules)).collect()] == ["express", "europe", "abroad", None, None]
 
 
 def test_grouped_histogram_counts_every_value(spark):
