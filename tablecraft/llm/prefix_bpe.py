@@ -8,9 +8,10 @@ the part up to where the stored tokens agree again is worked out anew.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 from tablecraft.llm.batches import add_columns, read_table
 from tablecraft.llm.tokens import PATTERN, parse_ranks, read_ranks
+from tablecraft.llm.words import text_slices
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
+CACHED_BORDERS = 500_000
 
 
 class PrefixEncoder:
@@ -33,6 +36,7 @@ class PrefixEncoder:
         self.longest = max(map(len, ranks))
         self.merged: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int]] = {}
+        self.borders: dict[tuple[int, int], bool] = {}
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut], rank), ranks.get(token[cut:], rank)
@@ -65,13 +69,23 @@ class PrefixEncoder:
         last[i] belongs to the prefix of i + 1 bytes.  `until`, given the number of
         covered bytes, may end the work early.
         """
-        get, adjacent, longest = self.ranks.get, self.adjacent, self.longest
+        get, longest, borders = self.ranks.get, self.longest, self.borders
+        if len(borders) > CACHED_BORDERS:
+            borders.clear()
         for end in range(len(last) + 1, len(data) + 1):
             for start in range(max(0, end - longest), end):
                 token = get(data[start:end])
-                if token is not None and (start == 0 or adjacent(last[start - 1], token)):
-                    last.append(token)
-                    break
+                if token is None:
+                    continue
+                if start:
+                    border = last[start - 1], token
+                    fits = borders.get(border)
+                    if fits is None:
+                        fits = borders[border] = self.adjacent(*border)
+                    if not fits:
+                        continue
+                last.append(token)
+                break
             else:
                 raise ValueError(f"the vocabulary lacks byte {data[end - 1]}")
             if until is not None and until(end):
@@ -102,6 +116,16 @@ class PrefixEncoder:
     def encode(self, data: bytes) -> tuple[int, ...]:
         return self.walk(self.extend(data, []))
 
+    def encode_all(self, pieces: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
+        """Encode many strings in sorted order, each from the prefix that it shares with the one before."""
+        before, last = b"", []
+        for piece in sorted(pieces):
+            data = piece.encode()
+            shared = len(commonprefix((before, data)))
+            del last[shared:]
+            yield piece, self.walk(self.extend(data, last))
+            before = data
+
 
 @lru_cache(maxsize=1)
 def _encoder(ranks: bytes) -> tuple[PrefixEncoder, dict[str, tuple[int, ...]]]:
@@ -109,6 +133,11 @@ def _encoder(ranks: bytes) -> tuple[PrefixEncoder, dict[str, tuple[int, ...]]]:
     return PrefixEncoder(parse_ranks(ranks)), {}
 
 
+@lru_cache(maxsize=1)
+def _tokens(ranks: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(ranks).items()}
+
+
 def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add `ids`, the token ids of each whole text.
 
@@ -121,13 +150,12 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         encoder, known = _encoder(ranks.value)
         parts, ends = [], [0]
-        for text in batch.column("text"):
-            found = pieces.findall(text.as_py() or "")
-            for piece in set(found).difference(known):
-                known[piece] = encoder.encode(piece.encode())
-            ids = np.fromiter(chain.from_iterable(map(known.__getitem__, found)), np.int32)
-            parts.append(ids)
-            ends.append(ends[-1] + len(ids))
+        for start, end, _, _ in text_slices(batch.column("text")):
+            found = [pieces.findall(text.as_py() or "") for text in batch.column("text").slice(start, end - start)]
+            known.update(encoder.encode_all(set(chain.from_iterable(found)).difference(known)))
+            for own in found:
+                parts.append(np.fromiter(chain.from_iterable(map(known.__getitem__, own)), np.int32))
+                ends.append(ends[-1] + len(parts[-1]))
             if len(known) > CACHED_PIECES:
                 known.clear()
         return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))}
@@ -140,7 +168,7 @@ def decode_ids(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        tokens = _encoder(ranks.value)[0].tokens.__getitem__
+        tokens = _tokens(ranks.value).__getitem__
         return {"decoded": pa.array([b"".join(map(tokens, ids.values.to_pylist() if ids.is_valid else [])) for ids in batch.column("ids")], pa.binary())}
 
     return add_columns(encoded, compute, {"decoded": "binary"}, drop=("ids",))
