@@ -25,6 +25,7 @@ from tablecraft.llm.words import text_slices
 
 CACHED_PIECES = 1_000_000
 CACHED_BORDERS = 500_000
+UNKNOWN = -1
 
 
 class PrefixEncoder:
@@ -116,14 +117,48 @@ class PrefixEncoder:
     def encode(self, data: bytes) -> tuple[int, ...]:
         return self.walk(self.extend(data, []))
 
+    def settle(self, data: bytes, last: list[int], end: int) -> None:
+        """Store the last token of one prefix, and of those prefixes alone that it depends on.
+
+        `last` has a place for each byte of `data`, with UNKNOWN where nothing is stored yet.
+        """
+        get, longest, borders = self.ranks.get, self.longest, self.borders
+        start, waiting = max(0, end - longest), []
+        while True:
+            token = get(data[start:end])
+            if token is not None and start:
+                left = last[start - 1]
+                if left == UNKNOWN:
+                    waiting.append((start, end))
+                    start, end = max(0, start - longest), start
+                    continue
+                fits = borders.get((left, token))
+                if fits is None:
+                    fits = borders[left, token] = self.adjacent(left, token)
+                if not fits:
+                    token = None
+            if token is None:
+                start += 1
+                if start == end:
+                    raise ValueError(f"the vocabulary lacks byte {data[end - 1]}")
+                continue
+            last[end - 1] = token
+            if not waiting:
+                return
+            start, end = waiting.pop()
+
     def encode_all(self, pieces: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
         """Encode many strings in sorted order, each from the prefix that it shares with the one before."""
         before, last = b"", []
         for piece in sorted(pieces):
             data = piece.encode()
+            if len(self.borders) > CACHED_BORDERS:
+                self.borders.clear()
             shared = len(commonprefix((before, data)))
-            del last[shared:]
-            yield piece, self.walk(self.extend(data, last))
+            last[shared:] = [UNKNOWN] * (len(data) - shared)
+            if data:
+                self.settle(data, last, len(data))
+            yield piece, self.walk(last)
             before = data
 
 

@@ -123,3 +123,10 @@ def test_differencing_keeps_all_items():
 @pytest.mark.parametrize("run", [packing.pack_documents, prefix_bpe.encode_texts, lambda d: token_lengths.context_limits(token_lengths.length_histogram(d))])
 def test_empty_table(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_pieces_encoded_together_equal_single_ones(encoder):
+    rng = random.Random(5)
+    alphabet = ["a", "the", " ", "ing", "x", "er", "in", "é", "==", "aa", "中", "\n"]
+    pieces = {"".join(rng.choices(alphabet, k=rng.randint(0, 40))) for _ in range(500)} | {"a" * 20_000}
+    assert dict(encoder.encode_all(pieces)) == {piece: encoder.encode(piece.encode()) for piece in pieces}
