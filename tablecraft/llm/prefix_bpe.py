@@ -8,6 +8,7 @@ the part up to where the stored tokens agree again is worked out anew.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,8 +24,8 @@ from tablecraft.llm.batches import add_columns, read_table
 from tablecraft.llm.tokens import PATTERN, parse_ranks, read_ranks
 from tablecraft.llm.words import text_slices
 
-CACHED_PIECES = 1_000_000
-CACHED_BORDERS = 500_000
+CACHED_PIECES = 300_000
+CACHED_BORDERS = 300_000
 UNKNOWN = -1
 
 
@@ -163,8 +164,8 @@ class PrefixEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> tuple[PrefixEncoder, dict[str, tuple[int, ...]]]:
-    """One encoder for each worker process, with the pieces of text it has met."""
+def _encoder(ranks: bytes) -> tuple[PrefixEncoder, dict[str, bytes]]:
+    """One encoder for each worker process, with the packed 32-bit ids of pieces it has met."""
     return PrefixEncoder(parse_ranks(ranks)), {}
 
 
@@ -187,13 +188,14 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
         parts, ends = [], [0]
         for start, end, _, _ in text_slices(batch.column("text")):
             found = [pieces.findall(text.as_py() or "") for text in batch.column("text").slice(start, end - start)]
-            known.update(encoder.encode_all(set(chain.from_iterable(found)).difference(known)))
+            new = set(chain.from_iterable(found)).difference(known)
+            known.update((piece, array("i", ids).tobytes()) for piece, ids in encoder.encode_all(new))
             for own in found:
-                parts.append(np.fromiter(chain.from_iterable(map(known.__getitem__, own)), np.int32))
-                ends.append(ends[-1] + len(parts[-1]))
+                parts.append(b"".join(map(known.__getitem__, own)))
+                ends.append(ends[-1] + len(parts[-1]) // 4)
             if len(known) > CACHED_PIECES:
                 known.clear()
-        return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))}
+        return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), np.int32)))}
 
     return add_columns(docs, compute, {"ids": "array<int>"})
 
