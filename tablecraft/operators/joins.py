@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a derived side is broadcast; above it Spark's shuffle join is used.
-BROADCAST_MAX_ROWS = 2_000_000
+# Bytes (as JSON text) up to which a derived side is broadcast; above it Spark's shuffle join is used.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring that ``df`` holds at most ``max_bytes``.
 
-    The count is a cheap job on small derived tables (targets, neighbour lists);
-    a side that turns out large falls back to a shuffle join, which AQE may still
-    convert at runtime.
+    The measure is one distributed sum over a small derived table (targets, neighbour
+    lists, medians); a side that turns out large falls back to a shuffle join, which
+    splits hot keys at runtime.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

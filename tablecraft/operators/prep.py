@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import clamp
+from .joins import broadcast_if_small
+from .materialize import materialize
 from .ranking import exact_quantiles, exact_quantiles_grouped
 
 
@@ -130,8 +132,8 @@ class ModeImputer:
 
 def impute_group_median(df: DataFrame, col: str, by: str, medians: DataFrame | None = None) -> DataFrame:
     """Fill gaps in ``col`` with the exact median of the row's ``by`` group."""
-    med = medians if medians is not None else group_medians(df, col, by)
-    return df.join(med, by, "left").withColumn(col, F.coalesce(F.col(col).cast("double"), F.col("_median"))).drop(
+    med = materialize(medians if medians is not None else group_medians(df, col, by))
+    return df.join(broadcast_if_small(med), by, "left").withColumn(col, F.coalesce(F.col(col).cast("double"), F.col("_median"))).drop(
         "_median"
     )
 

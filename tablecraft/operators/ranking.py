@@ -1,158 +1,91 @@
-"""Global ranks, exact quantiles and quantile bins without a single-task window.
+"""Global ranks, exact quantiles and running sums without a single-task window.
 
 ``Window.orderBy`` without ``partitionBy`` moves every row into one task.  The
-helpers here instead cut the sort key into balanced ranges (boundaries taken
-from a bounded sample), rank inside each range with a partitioned window, and
-add the exact count of rows in all earlier ranges.  A deterministic row hash is
-appended to the key so that a value shared by a third of all rows is still
-spread over many ranges.  Range boundaries and offsets are literals in the
-plan, so a recomputed task after an executor loss yields the same ranks.
+helpers here instead let Spark cut the table into ordered ranges, write it once,
+sum inside each range with a partitioned window, and add the totals of all earlier
+ranges, which are one small row per range.  A row hash at the end of the key spreads
+a value shared by a third of all rows over many ranges.  Ranges are written before
+they are numbered, so a recomputed task after an executor loss yields the same ranks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .materialize import materialize
+
 RANK = "_rank"
-_BUCKET = "_bucket"
+_RANGE = "_range"
 _TIE = "_tie"
-_SAMPLE_ROWS = 20_000
 
 
 class RepeatedEdges(ValueError):
     """Raised when quantile edges coincide and bins would merge."""
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-
-
-def _binary_search(key: Column, bounds: list, lo: int, hi: int) -> Column:
-    """Bucket index of ``key`` among sorted literal ``bounds`` as a nested CASE tree."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key <= bounds[mid], _binary_search(key, bounds, lo, mid)).otherwise(
-        _binary_search(key, bounds, mid + 1, hi)
-    )
+def _running_sums(df: DataFrame, order: Sequence[Column], sums: Mapping[str, Column], buckets: int | None = None) -> DataFrame:
+    """Add one inclusive running sum, in ``order``, for each named expression.
 
+    Spark chooses the number of ranges unless ``buckets`` names it.
+    """
+    ranges = materialize(df.repartitionByRange(*([buckets] if buckets else []), *order).withColumn(_RANGE, F.spark_partition_id()))
+    earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy(_RANGE).agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    offsets = totals.select(_RANGE, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in sums])
+    within = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = ranges.withColumns({name: F.sum(value).over(within) for name, value in sums.items()})
+    summed = inside.join(F.broadcast(offsets), _RANGE).withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in sums})
+    return summed.drop(_RANGE, *[f"_before_{name}" for name in sums])
 
-def _struct_literal(values: Sequence) -> Column:
-    return F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(values)])
 
-
-def global_rank(
-    df: DataFrame,
-    order_by: Sequence[str],
-    buckets: int | None = None,
-    rank_col: str = RANK,
-    tie_breaker: bool = True,
-    total: int | None = None,
-) -> DataFrame:
-    """Add a 1-based rank over the whole table ordered by ``order_by`` (ascending).
+def global_rank(df: DataFrame, order_by: Sequence[str], buckets: int | None = None, rank_col: str = RANK, tie_breaker: bool = True) -> DataFrame:
+    """Add a 1-based rank over the whole table ordered by ``order_by`` (ascending, nulls first).
 
     Rows equal on every ``order_by`` column get distinct consecutive ranks in an
-    arbitrary but deterministic order; pass a unique key last for a total order.
+    arbitrary order; pass a unique key last for a total order.
     """
-    n = total if total is not None else df.count()
-    if n == 0:
-        return df.withColumn(rank_col, F.lit(None).cast("long"))
-    nb = buckets or max(1, min(_partitions(df) * 4, math.ceil(n / 50_000)))
     keys = list(order_by)
-    work = df
     if tie_breaker:
-        work = work.withColumn(_TIE, F.xxhash64(*[F.col(c) for c in df.columns]))
-        keys = keys + [_TIE]
-    key_struct = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keys)])
-    if nb > 1:
-        fraction = min(1.0, _SAMPLE_ROWS / n)
-        sample = work.sample(fraction=fraction, seed=17).select(*keys).collect()
-        sample.sort(key=lambda r: tuple((v is not None, v) for v in r))
-        step = len(sample) / nb
-        cuts = []
-        for i in range(1, nb):
-            row = sample[min(len(sample) - 1, int(i * step))] if sample else None
-            if row is not None and (not cuts or tuple(row) != cuts[-1]):
-                if all(v is not None for v in row):
-                    cuts.append(tuple(row))
-        bounds = [_struct_literal(c) for c in cuts]
-        bucket = _binary_search(key_struct, bounds, 0, len(bounds)) if bounds else F.lit(0)
-    else:
-        bucket = F.lit(0)
-    work = work.withColumn(_BUCKET, bucket)
-    counts = sorted(tuple(r) for r in work.groupBy(_BUCKET).count().collect())
-    offsets = {}
-    running = 0
-    for b, c in counts:
-        offsets[b] = running
-        running += c
-    width = max(offsets) + 1 if offsets else 1
-    offset_arr = F.array(*[F.lit(offsets.get(i, 0)).cast("long") for i in range(width)])
-    w = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in keys])
-    out = work.withColumn(
-        rank_col, F.element_at(offset_arr, F.col(_BUCKET) + 1) + F.row_number().over(w)
-    ).drop(_BUCKET)
-    return out.drop(_TIE) if tie_breaker else out
+        df = df.withColumn(_TIE, F.xxhash64(*[F.col(c) for c in df.columns]))
+        keys.append(_TIE)
+    return _running_sums(df, [F.col(c).asc_nulls_first() for c in keys], {rank_col: F.lit(1)}, buckets).drop(_TIE)
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles (pandas/numpy "linear") of non-null values.
 
-    All columns are unpivoted into one long table and ranked with a single
-    range-partitioned sort, so no task ever holds every distinct value.  Only
-    the two neighbouring order statistics of each requested quantile come
-    back to the driver.
+    Rows are first counted per distinct value, which shrinks them before the shuffle.
+    Running sums of the counts then tell which value holds each order statistic; only
+    the two neighbours of each requested quantile come back to the driver.
     """
     cols = list(cols)
-    rowhash = F.xxhash64(*[F.col(c) for c in df.columns])
-    entries = F.array(
-        *[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)]
-    )
-    long = (
-        df.select(rowhash.alias("h"), F.inline(entries))
-        .where(F.col("v").isNotNull() & ~F.isnan("v"))
-    )
-    counts = dict(tuple(r) for r in long.groupBy("c").count().collect())
-    result: dict[str, list[float | None]] = {}
-    wanted: dict[int, list[tuple[int, float]]] = {}
-    start = 0
-    starts = {}
-    for i in range(len(cols)):
-        starts[i] = start
-        start += counts.get(i, 0)
-    total = start
-    needed = set()
-    for i, _ in enumerate(cols):
-        n = counts.get(i, 0)
-        wanted[i] = []
-        for p in probs:
-            if n == 0:
-                continue
-            pos = p * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            wanted[i].append((lo, hi, pos - lo))
-            needed.update({starts[i] + lo + 1, starts[i] + hi + 1})
-    values = {}
-    if needed:
-        ranked = global_rank(long, ["c", "v", "h"], tie_breaker=False, total=total)
-        for r in ranked.where(F.col(RANK).isin(sorted(needed))).select(RANK, "v").collect():
-            values[r[0]] = r[1]
-    for i, c in enumerate(cols):
-        n = counts.get(i, 0)
-        if n == 0:
-            result[c] = [None for _ in probs]
-            continue
-        out = []
-        for lo, hi, frac in wanted[i]:
-            a = values[starts[i] + lo + 1]
-            b = values[starts[i] + hi + 1]
-            out.append(a + (b - a) * frac if frac else a)
-        result[c] = out
-    return result
+    entries = F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)])
+    values = df.select(F.inline(entries)).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    counts = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    running = _running_sums(counts, [F.col("c").asc(), F.col("v").asc()], {"upto": F.col("n")})
+    first, size, last = {}, {}, 0
+    for c, upto in sorted(tuple(r) for r in running.groupBy("c").agg(F.max("upto")).collect()):
+        first[c], size[c], last = last + 1, upto - last, upto
+    places = {(c, p): p * (size[c] - 1) for c in first for p in probs}
+    wanted = sorted({(c, first[c] + near(place)) for (c, _), place in places.items() for near in (math.floor, math.ceil)})
+    if not wanted:
+        return {name: [None for _ in probs] for name in cols}
+    ranks = F.broadcast(df.sparkSession.createDataFrame(wanted, "c int, rank long"))
+    held = running.join(ranks, "c").where((F.col("rank") <= F.col("upto")) & (F.col("rank") > F.col("upto") - F.col("n")))
+    value = {(r["c"], r["rank"]): r["v"] for r in held.select("c", "rank", "v").collect()}
+
+    def quantile(c: int, p: float) -> float | None:
+        if c not in first:
+            return None
+        low, part = math.floor(places[c, p]), places[c, p] % 1
+        a = value[c, first[c] + low]
+        return a + (value[c, first[c] + low + 1] - a) * part if part else a
+
+    return {name: [quantile(c, p) for p in probs] for c, name in enumerate(cols)}
 
 
 def exact_quantiles_grouped(
@@ -235,55 +168,10 @@ def top_n_per_group(
     )
 
 
-def cumulative_sums(
-    df: DataFrame, order_by: str, cols: Sequence[str], descending: bool = False, buckets: int | None = None
-) -> DataFrame:
-    """Running sums of ``cols`` in ``order_by`` order (inclusive), without a single-task window.
+def cumulative_sums(df: DataFrame, order_by: str, cols: Sequence[str], descending: bool = False, buckets: int | None = None) -> DataFrame:
+    """Inclusive running sums ``cum_<column>`` in ``order_by`` order.
 
-    ``order_by`` must be unique (e.g. a table of per-score counts).  Rows are cut
-    into ranges from a bounded sample; each range gets a partitioned running sum
-    plus the exact totals of all earlier ranges, added as literals.
+    ``order_by`` must be unique (e.g. a table of per-score counts).
     """
-    n = df.count()
-    key = F.col(order_by)
-    if n == 0:
-        return df.withColumns({f"cum_{c}": F.lit(None).cast("double") for c in cols})
-    nb = buckets or max(1, min(_partitions(df) * 4, math.ceil(n / 50_000)))
-    work = df
-    if nb > 1:
-        fraction = min(1.0, _SAMPLE_ROWS / n)
-        sample = sorted(v[0] for v in work.sample(fraction=fraction, seed=17).select(order_by).collect() if v[0] is not None)
-        if descending:
-            sample = sample[::-1]
-        step = len(sample) / nb
-        cuts = []
-        for i in range(1, nb):
-            if sample:
-                v = sample[min(len(sample) - 1, int(i * step))]
-                if not cuts or v != cuts[-1]:
-                    cuts.append(v)
-        ordered_key = -key if descending else key
-        bounds = [F.lit(-c if descending else c) for c in cuts]
-        bucket = _binary_search(ordered_key, bounds, 0, len(bounds)) if bounds else F.lit(0)
-    else:
-        bucket = F.lit(0)
-    work = work.withColumn(_BUCKET, bucket)
-    totals = sorted(
-        tuple(r) for r in work.groupBy(_BUCKET).agg(*[F.sum(c).alias(c) for c in cols]).collect()
-    )
-    width = (max(t[0] for t in totals) + 1) if totals else 1
-    offsets = {c: [0.0] * width for c in cols}
-    running = {c: 0.0 for c in cols}
-    by_bucket = {t[0]: t[1:] for t in totals}
-    for b in range(width):
-        for k, c in enumerate(cols):
-            offsets[c][b] = running[c]
-            if b in by_bucket and by_bucket[b][k] is not None:
-                running[c] += float(by_bucket[b][k])
-    order = key.desc() if descending else key.asc()
-    w = Window.partitionBy(_BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = work
-    for c in cols:
-        arr = F.array(*[F.lit(v) for v in offsets[c]])
-        out = out.withColumn(f"cum_{c}", F.element_at(arr, F.col(_BUCKET) + 1) + F.sum(c).over(w))
-    return out.drop(_BUCKET)
+    order = F.col(order_by).desc() if descending else F.col(order_by).asc()
+    return _running_sums(df, [order], {f"cum_{c}": F.col(c).cast("double") for c in cols}, buckets)

@@ -59,6 +59,7 @@ def fp_growth_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) ->
 def bounded_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, max_len: int = MARKET_MAX_LEN) -> DataFrame:
     """Frequent itemsets of at most ``max_len`` items, level by level (Apriori with equi-joins).
 
+    Items that are not frequent alone leave the baskets before any are paired.
     Each level keeps the ``(invoice, itemset)`` occurrences of frequent itemsets.
     The next level extends every occurrence by each later item of the same
     basket, keeps candidates whose (k-1)-subsets are all frequent (checked
@@ -77,7 +78,8 @@ def bounded_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, max_l
     counts = singles.groupBy("itemset").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= min_count)
     frequent = materialize(counts)
     levels = [frequent]
-    occurrences = singles.join(frequent.select("itemset"), "itemset", "left_semi")
+    occurrences = materialize(singles.join(frequent.select("itemset"), "itemset", "left_semi"))
+    market = materialize(occurrences.groupBy("invoice").agg(F.array_sort(F.collect_set(F.col("itemset")[0])).alias("items")))
     for k in range(2, max_len + 1):
         if frequent.limit(1).count() == 0:
             break
@@ -167,16 +169,19 @@ def recommend_from_rules(rules: DataFrame) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fp_growth_itemsets(invoice_baskets(spark, data_dir))
+    return fp_growth_itemsets(materialize(invoice_baskets(spark, data_dir)))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules_from_itemsets(fp_growth_itemsets(invoice_baskets(spark, data_dir)))
+    return rules_from_itemsets(materialize(frequent_itemsets(spark, data_dir)))
 
 
 def market_rules(spark: SparkSession, data_dir: str, market: str = MARKET) -> DataFrame:
-    baskets = invoice_baskets(spark, data_dir).where(F.col("country") == market)
-    return rules_from_itemsets(bounded_itemsets(baskets, MIN_SUPPORT, MARKET_MAX_LEN))
+    """Rules within one country; only invoices with a line of that country are put into baskets."""
+    lines = clean_lines(invoice_lines(spark, data_dir))
+    own = lines.join(lines.where(F.col("country") == market).select("invoice").distinct(), "invoice", "left_semi")
+    baskets = baskets_of(own).where(F.col("country") == market)
+    return rules_from_itemsets(materialize(bounded_itemsets(baskets, MIN_SUPPORT, MARKET_MAX_LEN)))
 
 
 def country_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ def rfm_scores(metrics: DataFrame, q: int = 5, distinct_edges: bool = False) ->
         if distinct_edges and qs[c][0] is not None and len(set(qs[c])) != len(qs[c]):
             raise RepeatedEdges(f"{c}: quantile edges repeat ({qs[c]})")
     n = metrics.count()
-    ranked = global_rank(metrics, ["frequency", "customer_id"], tie_breaker=False, total=n)
+    ranked = global_rank(metrics, ["frequency", "customer_id"], tie_breaker=False)
     return ranked.select(
         "*",
         (F.lit(q + 1) - bin_by_edges("recency", qs["recency"])).cast("int").alias("recency_score"),
@@ -187,7 +187,7 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str, accuracy: int = 10_000
     ).first()
     r_edges = [float(x) for x in (row["r"] or [])]
     m_edges = [float(x) for x in (row["m"] or [])]
-    ranked = global_rank(metrics, ["frequency", "customer_id"], tie_breaker=False, total=n)
+    ranked = global_rank(metrics, ["frequency", "customer_id"], tie_breaker=False)
     scored = ranked.select(
         "customer_id",
         (F.lit(6) - bin_by_edges("recency", r_edges)).cast("int").alias("recency_score"),
