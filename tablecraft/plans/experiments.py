@@ -220,3 +220,62 @@ EXPERIMENT_SUMMARY_SQL = "WITH v AS (SELECT DISTINCT * FROM experiment_days)\n"
     f"sum({m}) AS total, avg({m}) AS mean FROM v GROUP BY experiment_id, arm"
     for m in METRICS
 )
+
+
+# Each step of the funnel as result per opportunity.
+FUNNEL_RATES = {"click_rate": ("click", "impression"), "purchase_rate": ("purchase", "click"), "earning_rate": ("earning", "purchase")}
+NORMAL_975 = 1.959964
+
+
+def funnel_lift(days: DataFrame) -> DataFrame:
+    """Both arms' ratio per funnel step, with the difference and its 95% interval.
+
+    Standard errors are those of a ratio of sums over days.  Days that lack either
+    number are left out of a rate; a value that would divide by 0 is null.
+    """
+    both = {name: F.col(y).isNotNull() & F.col(x).isNotNull() for name, (y, x) in FUNNEL_RATES.items()}
+    entries = F.array(*[
+        F.struct(F.lit(name).alias("rate"), *[F.when(both[name], F.col(c)).alias(a) for a, c in zip("yx", pair)])
+        for name, pair in FUNNEL_RATES.items()
+    ])
+    arm = ["experiment_id", "rate", "arm"]
+    rows = days.where(F.col("arm").isin(CONTROL, TEST)).select("experiment_id", "arm", F.inline(entries))
+    own = Window.partitionBy(*arm)
+    rated = rows.withColumn("ratio", F.try_divide(F.sum("y").over(own), F.sum("x").over(own)))
+    n = F.count("x")
+    spread = F.sqrt(F.try_divide(n, n - 1) * F.sum(F.pow(F.col("y") - F.col("ratio") * F.col("x"), 2)))
+    arms = rated.groupBy(*arm).agg(F.max("ratio").alias("ratio"), F.try_divide(spread, F.sum("x")).alias("se"))
+    sides = arms.groupBy("experiment_id", "rate").agg(
+        F.count(F.lit(1)).alias("arms"),
+        *[F.max(F.when(F.col("arm") == a, F.col(c))).alias(f"{a}_{c}") for a in (CONTROL, TEST) for c in ("ratio", "se")],
+    )
+    difference = F.col("test_ratio") - F.col("control_ratio")
+    margin = F.lit(NORMAL_975) * F.sqrt(F.pow("control_se", F.lit(2)) + F.pow("test_se", F.lit(2)))
+    return sides.where(F.col("arms") == 2).select(
+        "experiment_id", "rate", F.col("control_ratio").alias("control_rate"), F.col("test_ratio").alias("test_rate"),
+        (F.try_divide("test_ratio", "control_ratio") - 1).alias("lift"), difference.alias("difference"),
+        (difference - margin).alias("low"), (difference + margin).alias("high"),
+    )
+
+
+def experiment_funnel_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel_lift(experiment_rows(spark, data_dir))
+
+
+EXPERIMENT_FUNNEL_LIFT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM experiment_days),
+v AS (SELECT experiment_id, arm, 'click_rate' AS rate, click AS y, impression AS x FROM d
+      UNION ALL SELECT experiment_id, arm, 'purchase_rate', purchase, click FROM d
+      UNION ALL SELECT experiment_id, arm, 'earning_rate', earning, purchase FROM d),
+r AS (SELECT experiment_id, arm, rate, sum(y) / nullif(sum(x), 0) AS r, sum(x) AS sx, count(*) AS n
+      FROM v WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL),
+e AS (SELECT experiment_id, arm, rate, any_value(r) AS r,
+             sqrt(any_value(n) / nullif(any_value(n) - 1, 0) * sum((y - r * x) ** 2)) / nullif(any_value(sx), 0) AS se
+      FROM v JOIN r USING (experiment_id, arm, rate) WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL),
+k AS (SELECT DISTINCT experiment_id, arm, rate FROM v)
+SELECT c.experiment_id, c.rate, a.r AS control_rate, b.r AS test_rate, b.r / nullif(a.r, 0) - 1 AS lift, b.r - a.r AS difference,
+       b.r - a.r - 1.959964 * sqrt(a.se ** 2 + b.se ** 2) AS low, b.r - a.r + 1.959964 * sqrt(a.se ** 2 + b.se ** 2) AS high
+FROM k c JOIN k t ON c.experiment_id = t.experiment_id AND c.rate = t.rate AND c.arm = 'control' AND t.arm = 'test'
+LEFT JOIN e a ON a.experiment_id = c.experiment_id AND a.rate = c.rate AND a.arm = 'control'
+LEFT JOIN e b ON b.experiment_id = c.experiment_id AND b.rate = c.rate AND b.arm = 'test'
+"""

@@ -343,3 +343,39 @@ SELECT stock_code,
        CAST(count(DISTINCT description) AS BIGINT) AS variants
 FROM invoice_lines WHERE description IS NOT NULL GROUP BY stock_code
 """
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Buyers and spend per month of first purchase and months since then, months without buyers included."""
+    active = lines.groupBy("customer_id", F.trunc("invoice_date", "month").alias("month")).agg(
+        F.sum(F.col("quantity") * F.col("price")).alias("spend")
+    )
+    dated = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = materialize(dated.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("customers"), F.sum("spend").alias("spend")))
+    last = F.lit(cells.agg(F.max("month")).first()[0]).cast("date")
+    months = F.explode(F.sequence("cohort", last, F.expr("interval 1 month"))).alias("month")
+    grid = cells.where("cohort = month").select("cohort", F.col("customers").alias("cohort_size"), months)
+    customers = F.coalesce("customers", F.lit(0))
+    return grid.join(cells, ["cohort", "month"], "left").select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since"), "cohort_size",
+        customers.alias("customers"), (customers / F.col("cohort_size")).alias("retention"),
+        F.coalesce("spend", F.lit(0.0)).alias("spend"),
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_retention(clean_lines(invoice_lines(spark, data_dir)))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH l AS (SELECT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month, quantity * price AS spend
+           FROM invoice_lines
+           WHERE customer_id IS NOT NULL AND description IS NOT NULL AND strpos(invoice, 'C') = 0 AND quantity > 0 AND price > 0),
+f AS (SELECT customer_id, min(month) AS cohort FROM l GROUP BY customer_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY cohort),
+m AS (SELECT CAST(unnest(generate_series((SELECT min(month) FROM l), (SELECT max(month) FROM l), INTERVAL 1 MONTH)) AS DATE) AS month),
+b AS (SELECT cohort, month, count(DISTINCT customer_id) AS customers, sum(spend) AS spend FROM l JOIN f USING (customer_id) GROUP BY ALL)
+SELECT s.cohort, CAST(datediff('month', s.cohort, m.month) AS INTEGER) AS months_since, cohort_size,
+       coalesce(customers, 0) AS customers, coalesce(customers, 0) / cohort_size AS retention, coalesce(spend, 0) AS spend
+FROM s JOIN m ON m.month >= s.cohort LEFT JOIN b ON b.cohort = s.cohort AND b.month = m.month
+"""

@@ -51,6 +51,8 @@ CASES = [
     ("reviews", "review_wilson_scores", "REVIEW_WILSON_SCORES_SQL"),
     ("reviews", "review_helpfulness_ranking", "REVIEW_HELPFULNESS_RANKING_SQL"),
     ("experiments", "experiment_summary", "EXPERIMENT_SUMMARY_SQL"),
+    ("experiments", "experiment_funnel_lift", "EXPERIMENT_FUNNEL_LIFT_SQL"),
+    ("retail", "customer_cohort_retention", "CUSTOMER_COHORT_RETENTION_SQL"),
     ("movies", "latest_top_rated_movie", "LATEST_TOP_RATED_MOVIE_SQL"),
     ("movies", "movie_rating_counts", "MOVIE_RATING_COUNTS_SQL"),
     ("baskets", "invoice_baskets", "INVOICE_BASKETS_SQL"),
@@ -93,6 +95,8 @@ ODD = [
     ("features", "subscriber_features", "SUBSCRIBER_FEATURES_SQL"),
     ("reviews", "review_helpfulness_ranking", "REVIEW_HELPFULNESS_RANKING_SQL"),
     ("experiments", "experiment_summary", "EXPERIMENT_SUMMARY_SQL"),
+    ("experiments", "experiment_funnel_lift", "EXPERIMENT_FUNNEL_LIFT_SQL"),
+    ("retail", "customer_cohort_retention", "CUSTOMER_COHORT_RETENTION_SQL"),
     ("movies", "movie_rating_counts", "MOVIE_RATING_COUNTS_SQL"),
     ("baskets", "invoice_baskets", "INVOICE_BASKETS_SQL"),
     ("ingest", "invoice_ingest_validation", "INVOICE_INGEST_VALIDATION_SQL"),
