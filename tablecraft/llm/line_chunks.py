@@ -1,14 +1,19 @@
 """Line de-duplication: blocks of lines that stand elsewhere in the corpus.
 
-A text's lines are cut into chunks where a rolling hash over the last two line
-hashes says so.  The cuts depend on the lines around them alone, so a block that
-was copied into another text gets the same cuts there, however far it is shifted.
-Chunks of two or more lines whose hash occurs more than once are compared byte for
-byte; the first occurrence stays (smallest document id, then place in the text).
+Two kinds of blocks are looked up, each by the SHA-256 of its bytes:
+
+* chunks, cut where a rolling hash over the last two line hashes says so.  The cuts
+  depend on the lines around them alone, so a block that was copied into another text
+  gets the same cuts there, however far it is shifted;
+* every two neighbouring lines with text.  They find what the chunks miss: blocks too
+  short to hold a whole chunk, and the lines before the first cut and after the last.
+
+The first occurrence of a block stays (smallest document id, then place in the text).
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,17 +21,23 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.batches import add_columns, identified, read_table
+from tablecraft.llm.batches import add_columns, identified, read_table, stored
 
 MEAN_LINES = 3
 LEAST_LINES = 2
 
 
+def _lines(text: str) -> list[str]:
+    """The lines of a text with their line ends."""
+    lines = [line + "\n" for line in text.split("\n")]
+    lines[-1] = lines[-1][:-1]
+    return lines
+
+
 def chunks(text: str, mean_lines: int = MEAN_LINES) -> list[str]:
     """Content-defined chunks of whole lines; joined they give the text again."""
     out, start, last = [], 0, 0
-    lines = [line + "\n" for line in text.split("\n")]
-    lines[-1] = lines[-1][:-1]
+    lines = _lines(text)
     for i, line in enumerate(lines):
         now = xxhash.xxh64_intdigest(line.removesuffix("\n"))
         if (last * 31 + now) % (1 << 64) % mean_lines == 0:
@@ -37,63 +48,66 @@ def chunks(text: str, mean_lines: int = MEAN_LINES) -> list[str]:
     return [chunk for chunk in out if chunk]
 
 
-def _body(chunk: str, least_lines: int) -> str | None:
-    """A chunk as it is compared: without its last line end; None if it has too few lines with text."""
-    body = chunk.removesuffix("\n")
-    return body if sum(bool(line.strip()) for line in body.split("\n")) >= least_lines else None
+def _blocks(text: str, mean_lines: int, least_lines: int) -> set[tuple[int, int]]:
+    """First line and number of lines of each chunk and each run of `least_lines` lines with text."""
+    full = [i for i, line in enumerate(text.split("\n")) if line.strip()]
+    found = {(a, b - a + 1) for a, b in zip(full, full[least_lines - 1 :], strict=False)}
+    first = 0
+    for chunk in chunks(text, mean_lines):
+        lines = chunk.removesuffix("\n").split("\n")
+        if sum(bool(line.strip()) for line in lines) >= least_lines:
+            found.add((first, len(lines)))
+        first += len(lines)
+    return found
 
 
-def _places(docs: DataFrame, mean_lines: int, least_lines: int, with_text: bool) -> DataFrame:
-    """Each chunk of enough lines: its hash and place; of listed places only, and with its text, on request."""
+def _places(docs: DataFrame, mean_lines: int, least_lines: int) -> DataFrame:
+    """Each block of each text: its place, number of lines and digest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pydict()
-            found = []
-            for i, text in enumerate(rows["text"] if "text" in rows else [row["text"] for row in rows["row"]]):
-                listed = set(rows["places"][i]) if with_text else None
-                for place, chunk in enumerate(chunks(text or "", mean_lines)):
-                    if (listed is None or place in listed) and (body := _body(chunk, least_lines)) is not None:
-                        found.append((rows["id"][i], rows["copy"][i], place, xxhash.xxh64_intdigest(body) - (1 << 63), body))
+            rows, found = batch.to_pydict(), []
+            for key, copy, text in zip(rows["id"], rows["copy"], rows["text"], strict=True):
+                lines = (text or "").encode().split(b"\n")
+                for first, count in _blocks(text or "", mean_lines, least_lines):
+                    found.append((key, copy, first, count, hashlib.sha256(b"\n".join(lines[first : first + count])).digest()))
             columns = list(zip(*found, strict=True)) or [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)][: 5 if with_text else 4], names=["id", "copy", "place", "chunk", "body"][: 5 if with_text else 4])
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["id", "copy", "first", "count", "block"])
 
-    return docs.mapInArrow(run, "id long, copy long, place int, chunk long" + ", body string" * with_text)
+    return docs.mapInArrow(run, "id long, copy long, first int, count int, block binary")
 
 
 def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES, least_lines: int = LEAST_LINES) -> DataFrame:
-    """Cut from each text the chunks of lines that an earlier place in the corpus holds byte for byte.
-
-    Returns the rows of `docs` with `text` shortened, `n_lines` of the input and
-    `n_removed_lines`.  Single lines always stay, as do chunks with fewer than
-    `least_lines` lines that hold text.  A null text counts as empty and comes back
-    empty; rows with the same id and text count as one document; rows without an id
-    are left out.  Columns of `docs` named like a returned one are replaced.
+    """Cut from each text the blocks of lines that an earlier place in the corpus holds byte for byte.
+
+    A block has `least_lines` lines with text or more; blank lines between them belong to
+    it.  Lines that repeat alone stay, and so does the first place of every line.  An
+    earlier place in the same text counts if the two don't overlap.  Returns the rows of
+    `docs` with `text` shortened, `n_lines` of the input and `n_removed_lines`.  A null
+    text counts as empty and comes back empty; rows with the same id and text count as
+    one document; rows without an id are left out.  Columns of `docs` named like a
+    returned one are replaced.
     """
     docs = identified(docs)
     packed = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("copy"), F.struct(*docs.columns).alias("row"))
     key = ["id", "copy"]
-    places = _places(packed.select(*key, "row.text"), mean_lines, least_lines, with_text=False).distinct()
-    common = places.groupBy("chunk").agg(F.count("*").alias("n")).where("n > 1").select("chunk")
-    suspects = places.join(common, "chunk").groupBy(*key).agg(F.collect_list("place").alias("places"))
-    # whole rows go in, so that this join and the last one share one shuffle of the documents
-    bodies = _places(packed.join(suspects.hint("shuffle_hash"), key), mean_lines, least_lines, with_text=True)
-    firsts = bodies.groupBy("chunk", "body").agg(F.min(F.struct(*key, "place")).alias("kept"))
-    repeated = bodies.join(firsts, ["chunk", "body"]).where(F.struct(*key, "place") != F.col("kept"))
-    dropped = repeated.groupBy(*key).agg(F.collect_set("place").alias("dropped"))
+    places = stored(_places(packed.select(*key, "row.text"), mean_lines, least_lines))
+    place = F.struct(*key, "first")
+    common = places.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select("block")
+    places = places.join(common, "block")
+    kept = places.groupBy("block").agg(F.min(place).alias("kept"))
+    apart = (F.struct(*key) != F.struct("kept.id", "kept.copy")) | (F.col("first") >= F.col("kept.first") + F.col("count"))
+    dropped = places.join(kept, "block").where(apart).groupBy(*key).agg(F.collect_set(F.struct("first", "count")).alias("dropped"))
 
     def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         texts, totals, removed = [], [], []
-        for text, gone in zip(batch.column("text").to_pylist(), batch.column("dropped").to_pylist(), strict=True):
+        for text, blocks in zip(batch.column("text").to_pylist(), batch.column("dropped").to_pylist(), strict=True):
             text = text or ""
-            kept = text
-            if gone:
-                out = set(gone)
-                kept = "".join(c for i, c in enumerate(chunks(text, mean_lines)) if i not in out)
-            texts.append(kept)
+            gone = {i for b in blocks or [] for i in range(b["first"], b["first"] + b["count"])}
+            texts.append("".join(line for i, line in enumerate(_lines(text)) if i not in gone) if gone else text)
             totals.append(text.count("\n") + 1 if text else 0)
-            removed.append(totals[-1] - (kept.count("\n") + (not kept.endswith("\n")) if kept else 0) if gone else 0)
+            removed.append(len(gone))
         return {"text": pa.array(texts, pa.string()), "n_lines": pa.array(totals, pa.int64()), "n_removed_lines": pa.array(removed, pa.int64())}
 
     joined = packed.join(dropped.hint("shuffle_hash"), key, "left").select("row.*", "dropped")
@@ -101,5 +115,5 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES, least_
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the line chunks that the corpus holds earlier."""
+    """Every document without the blocks of lines that the corpus holds earlier."""
     return remove_repeated_chunks(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
