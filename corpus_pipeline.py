@@ -28,8 +28,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut blocks of lines that stand earlier in the corpus; a document that has nothing else goes."""
-    return _shortened(remove_repeated_chunks(docs), "n_removed_lines")
+    """Cut blocks of lines that stand earlier in the corpus; a document that has nothing else goes.
+
+    Near duplicates go before: with the shared lines cut, only their changed lines would be
+    left, which resemble no other document.
+    """
+    whole = stored(keep_one_of_each_group(spark, docs, sf_dir))
+    return _shortened(remove_repeated_chunks(whole), "n_removed_lines")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
