@@ -38,9 +38,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of rows with the same id and text."""
     groups = similar_documents(docs)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id").distinct(), "doc_id", "left_semi").select(COLUMNS)
+    kept = docs.join(groups.where("component_id = doc_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    return kept.withColumn("digest", F.sha2("text", 256)).dropDuplicates(["doc_id", "digest"]).select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

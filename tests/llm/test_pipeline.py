@@ -22,6 +22,10 @@ def test_copies_of_several_lines_leave_nothing(spark):
     assert after_quality(spark, [(1, "\n".join(lines)), (2, "\n".join(lines)), (3, "\n".join(near)), (4, "other text")]) == [1, 4]
 
 
+def test_repeated_rows_are_packed_once(spark):
+    assert after_quality(spark, [(1, "one text"), (1, "one text"), (2, "quite another"), (2, "with the same id")]) == [1, 2, 2]
+
+
 def test_stages(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     columns, counts = docs.columns, [docs.count()]
