@@ -82,13 +82,13 @@ def size_levels(percent: int, most: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def part_hashes(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all parts on which a set may meet others, and the number of the set."""
-    most = 1 << int(sets.sizes.max(initial=1) * 2).bit_length()
-    tops, parts, spares = size_levels(percent, most)
-    own = np.searchsorted(tops, sets.sizes)
-    reaches = sets.sizes * 100 // percent > tops[own]
+    largest = sets.sizes * 100 // percent  # of the sets that may link with each
+    tops, parts, spares = size_levels(percent, 1 << int(largest.max(initial=1)).bit_length())
+    own, last = np.searchsorted(tops, sets.sizes), np.searchsorted(tops, largest)
     hashes, owners = [], []
-    for level, chosen in ((own, sets.sizes > 0), (own + 1, reaches & (sets.sizes > 0))):
-        texts = np.flatnonzero(chosen & (parts[level] > 0))
+    for step in range(int((last - own).max(initial=0)) + 1):
+        level = np.minimum(own + step, last)
+        texts = np.flatnonzero((own + step <= last) & (sets.sizes > 0) & (parts[level] > 0))
         if not len(texts):
             continue
         number, sizes = parts[level[texts]], sets.sizes[texts]

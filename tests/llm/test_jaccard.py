@@ -88,5 +88,14 @@ def test_components_of_chains(spark):
         assert all(result.get(x, x) == min(chain) for x in chain)
 
 
+@pytest.mark.parametrize("percent", [60, 30])
+def test_texts_of_unlike_length(spark, percent):
+    rows = []
+    for i, size in enumerate((8, 30, 175, 400)):
+        words = [f"w{i}x{k}" for k in range(size)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[: -(-size * percent // 100)]))]
+    assert got(similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), length=1, percent=percent)) == expected(rows, 1, percent)
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
