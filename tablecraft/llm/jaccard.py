@@ -229,6 +229,9 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         sides = [table.filter(table.column("query")), table.filter(pa.compute.invert(table.column("query")))]
         ids = [s.column("id").to_numpy() for s in sides]
         sets = [_all_sets(s.column("text"), length) if len(s) else None for s in sides]
+        # an id that met others may also have a text without words
+        ids = [i if s is None else i[s.sizes > 0] for i, s in zip(ids, sets, strict=True)]
+        sets = [s and Sets(s.grams, s.sizes[s.sizes > 0]) for s in sets]
         if sets[1] is None:
             links = linked(sets[0], sets[0], percent)
             np.fill_diagonal(links, False)

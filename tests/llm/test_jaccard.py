@@ -97,5 +97,12 @@ def test_texts_of_unlike_length(spark, percent):
     assert got(similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), length=1, percent=percent)) == expected(rows, 1, percent)
 
 
+def test_id_with_an_empty_text_too(spark):
+    words = [f"w{k}" for k in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "more"])), (2, ""), (1, None)]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("n_shingles > 0")
+    assert got(found) == {1: (96, 1, 1), 2: (97, 1, 1)}
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
