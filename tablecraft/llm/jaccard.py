@@ -7,11 +7,13 @@ A token-group matrix join.  Each document is a set of hashed n-grams.
   dealt into enough parts by hash, at least one part is the same in both.  Documents
   meet on hashes of whole parts, so a passage shared by many documents brings none
   together, and no link is missed.
-* Documents that meet are put into groups around their most common part, in as many
-  groups as their size asks for.  A group keeps the union of its n-grams as a bitmap of
-  hashed columns.  A query opens another group only if its overlap with that union
-  could reach the threshold; whole texts go to opened groups alone, where a query is
-  compared with all members at once.  Only labels leave a group, never its pairs.
+* Documents that meet are grouped under the smallest id that each meets, in as many
+  groups as their size asks for, and compared with that leader and with each other.
+  This settles most of a large cluster of near copies with one copy of each text.
+* What is left are documents that meet others without being tied to them yet.  A group
+  keeps the union of its n-grams as a bitmap of hashed columns.  Such a document opens
+  another group only if its overlap with that union could reach the threshold.
+* Only labels leave a group, never its pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.llm.batches import add_columns, identified, read_table, stored
@@ -31,6 +33,8 @@ from tablecraft.llm.words import LOWER_ASCII, find_words, mix, runs, span_sums,
 
 LEVEL_RATIO = 1.3
 GROUP_SHINGLES = 50_000
+GROUP_MEMBERS = 1_000
+KNOWN_SETS = 1_000_000
 _PART, _LEVEL, _CONTENT = (np.uint64(x) for x in (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
 
 
@@ -167,19 +171,51 @@ def _labels(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.
         left, right = new_left, new_right
 
 
+def set_codes(sets: Sets, salt: np.uint64) -> np.ndarray:
+    """A 64-bit code of each whole set."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets.grams ^ salt))])
+    return (sums[sets.starts + sets.sizes] - sums[sets.starts]).view(np.int64)
+
+
 def _all_sets(texts: pa.Array, length: int) -> Sets:
     found = [shingle_sets(data, offsets, length) for _, _, data, offsets in text_slices(texts)]
     return Sets(np.concatenate([s.grams for s in found]), np.concatenate([s.sizes for s in found]))
 
 
+def _compare(length: int, percent: int):
+    """Label each member and visitor of a group with the smallest id that it reaches there."""
+
+    def run(table: pa.Table) -> pa.Table:
+        sides = [table.filter(pa.compute.invert(table.column("visitor"))), table.filter(table.column("visitor"))]
+        ids, sets = [], []
+        for side in sides:
+            found = _all_sets(side.column("text"), length) if len(side) else Sets(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            ids.append(side.column("id").to_numpy()[found.sizes > 0])  # an id that met others may also have a text without words
+            sets.append(Sets(found.grams, found.sizes[found.sizes > 0]))
+        if len(ids[1]):
+            labels = np.concatenate(_labels(linked(sets[0], sets[1], percent), *ids))
+        else:
+            labels, _ = _labels(linked(sets[0], sets[0], percent), ids[0], ids[0])
+        ids = np.concatenate(ids)
+        return pa.table({"high": ids[ids > labels], "low": labels[ids > labels]})
+
+    return run
+
+
+def _divided(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """Deal the rows of each key into parts of bounded size; `number` names the part."""
+    n = F.greatest(F.sum("weight") / GROUP_SHINGLES, F.count("*") / GROUP_MEMBERS)
+    parts = rows.groupBy(key).agg(F.ceil(n).alias("parts"))
+    return rows.join(parts, key).withColumn(number, F.pmod(F.xxhash64("id"), "parts")).drop("parts")
+
+
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Join documents whose sets of `length`-word n-grams have a Jaccard similarity of `percent` per cent or more.
 
     Words are runs of anything but blanks, with A to Z lower-cased.  Returns doc_id,
-    `n_shingles`, `component_id`, the smallest id reachable over links, and `n_links`,
-    the number of other distinct sets linked directly.  A text without words, or null,
-    links with nothing.  Rows that share an id are one document with several texts;
-    rows without an id are left out.
+    `n_shingles` and `component_id`, the smallest id reachable over links.  A text without
+    words, or null, links with nothing.  Rows that share an id are one document with
+    several texts; rows without an id are left out.
     """
     slim = identified(docs).select(F.col("doc_id").cast("long").alias("id"), "text")
 
@@ -187,69 +223,55 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column("text")):
                 sets = shingle_sets(data, offsets, length)
-                bounds = np.append(sets.starts, len(sets.grams))
-                codes = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets.grams ^ salt))]) for salt in (_PART, _LEVEL)]
-                codes = [pa.array((c[bounds[1:]] - c[bounds[:-1]]).view(np.int64)) for c in codes]
+                codes = [pa.array(set_codes(sets, salt)) for salt in (_PART, _LEVEL)]
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, end - row), pa.array(sets.sizes), *codes, bitmaps(sets)], names=["id", "n_shingles", "code", "check", "bitmap"])
 
     def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[int] = set()  # a set's copies in the same task add nothing
         for batch in batches:
-            ids = batch.column("id").to_numpy()
-            for row, _, data, offsets in text_slices(batch.column("text")):
-                part, owner = part_hashes(shingle_sets(data, offsets, length), percent)
-                yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(ids[row + owner])], names=["part", "id"])
+            for _, _, data, offsets in text_slices(batch.column("text")):
+                sets = shingle_sets(data, offsets, length)
+                codes = set_codes(sets, _PART)
+                new = np.array([code not in known and not known.add(code) for code in codes.tolist()], bool)
+                sets = Sets(sets.grams[np.repeat(new, sets.sizes)], sets.sizes[new])
+                part, owner = part_hashes(sets, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(codes[new][owner])], names=["part", "code"])
+            if len(known) > KNOWN_SETS:
+                known.clear()
 
     rows = stored(slim.mapInArrow(prints, "id long, n_shingles long, code long, check long, bitmap array<long>"))
     equal = rows.where("n_shingles > 0").groupBy("n_shingles", "code", "check").agg(F.min("id").alias("low"))
     copies = rows.join(equal, ["n_shingles", "code", "check"]).where("id > low").select(F.col("id").alias("high"), "low")
-    distinct = equal.groupBy(F.col("low").alias("id")).agg(F.sum("n_shingles").alias("weight"))
-
-    parts = slim.mapInArrow(meetings, "part long, id long")
-    common = parts.groupBy("part").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("part")
-    met = stored(parts.join(common, "part").join(distinct, "id").distinct())
-    often = met.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
-    met = met.join(often, "part")
-
-    home = met.groupBy("id", "weight").agg(F.max(F.struct("n", "part")).alias("home"))
-    chunks = home.groupBy("home").agg(F.ceil(F.sum("weight") / GROUP_SHINGLES).alias("chunks"))
-    groups = stored(home.join(chunks, "home").select("id", F.xxhash64("home.part", F.pmod(F.xxhash64("id"), F.col("chunks"))).alias("group")))
-    seen = met.select("id", "part").join(groups, "id")
-    others = seen.select("part", F.col("group").alias("other")).distinct()
-    queries = seen.join(others, "part").where("group != other").select("id", "group", "other").distinct()
-    members = groups.join(rows.select("id", "n_shingles", "bitmap"), "id")
-    asked = queries.join(members.select("id", "n_shingles", "bitmap"), "id").join(_unions(members), "other")
+
+    # one shuffle of the parts serves to drop copies, to count and to keep what several sets share
+    parts = slim.mapInArrow(meetings, "part long, code long").repartition("part").distinct()
+    shared = parts.withColumn("n", F.count("*").over(Window.partitionBy("part"))).where("n > 1")
+    met = stored(shared.join(equal.select("code", F.col("low").alias("id"), "n_shingles"), "code").select("part", "id", "n_shingles").distinct())
+
+    least = met.groupBy("part").agg(F.min("id").alias("leader"))
+    led = met.join(least, "part").groupBy("id").agg(F.min("leader").alias("leader"), F.max("n_shingles").alias("weight"))
+    groups = stored(_divided(led, "leader", "division").select("id", "weight", "leader", F.xxhash64("leader", "division").alias("group")))
+    at_home = groups.select("group", "id").unionByName(groups.select("group", F.col("leader").alias("id"))).distinct()
+    compare = _compare(length, percent)
+    near = stored(slim.join(at_home, "id").withColumn("visitor", F.lit(False)).groupBy("group").applyInArrow(compare, "high long, low long"))
+
+    tied = components(near)
+    seen = met.select("part", "id").join(groups.join(tied.withColumnRenamed("node", "id"), "id", "left"), "id").withColumn("tie", F.coalesce("component", "id"))
+    mixed = seen.groupBy("part").agg(F.min("tie").alias("first"), F.max("tie").alias("last")).where("first < last")
+    seen = seen.join(mixed, "part").select("part", "id", "group", "weight", "tie", "first")
+    others = seen.groupBy("part", F.col("group").alias("other")).agg(F.min("tie").alias("lowest"))
+    queries = stored(seen.where("tie > first").join(others, "part").where("tie > lowest and group != other").select("id", "weight", "other").distinct())
+    members = groups.join(queries.select(F.col("other").alias("group")).distinct(), "group").join(rows.select("id", "bitmap"), "id")
+    asked = queries.join(rows.select("id", "n_shingles", "bitmap"), "id").join(_unions(members), "other")
     asked = add_columns(asked, _may_open(percent), {"opens": "boolean"}, drop=("bitmap", "union", "n_shingles")).where("opens")
-    visits = stored(asked.select(F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other"), "id", (F.col("group") < F.col("other")).alias("query")).distinct())
-    mutual = visits.groupBy("group", "other").agg(F.min("query").alias("a"), F.max("query").alias("b")).where("a != b").select("group", "other")
-    several = groups.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
-    own = groups.join(several, "group").select("group", F.col("group").alias("other"), "id", F.lit(True).alias("query"))
-    opened = slim.join(visits.join(mutual, ["group", "other"]).unionByName(own), "id").groupBy("group", "other")
-
-    def compare(table: pa.Table) -> pa.Table:
-        sides = [table.filter(table.column("query")), table.filter(pa.compute.invert(table.column("query")))]
-        ids = [s.column("id").to_numpy() for s in sides]
-        sets = [_all_sets(s.column("text"), length) if len(s) else None for s in sides]
-        # an id that met others may also have a text without words
-        ids = [i if s is None else i[s.sizes > 0] for i, s in zip(ids, sets, strict=True)]
-        sets = [s and Sets(s.grams, s.sizes[s.sizes > 0]) for s in sets]
-        if sets[1] is None:
-            links = linked(sets[0], sets[0], percent)
-            np.fill_diagonal(links, False)
-            label, _ = _labels(links, ids[0], ids[0])
-            found, labels, number = ids[0], label, links.sum(axis=1)
-        else:
-            links = linked(sets[0], sets[1], percent)
-            found, labels, number = np.concatenate(ids), np.concatenate(_labels(links, *ids)), np.concatenate([links.sum(axis=1), links.sum(axis=0)])
-        some = number > 0
-        return pa.table({"id": found[some], "label": labels[some], "n_links": number[some].astype(np.int64)})
-
-    links = stored(opened.applyInArrow(compare, "id long, label long, n_links long"))
-
-    reached = components(copies.unionByName(links.where("id > label").select(F.col("id").alias("high"), F.col("label").alias("low"))))
-    counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    first = equal.join(counts.withColumnRenamed("id", "low"), "low").select("n_shingles", "code", "check", "n_links")
-    out = rows.join(reached.withColumnRenamed("node", "id"), "id", "left").join(first, ["n_shingles", "code", "check"], "left")
-    return out.select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    visits = stored(_divided(asked.select("id", "weight", "other").distinct(), "other", "division").select("id", "other", "division"))
+    hosts = visits.select("other", "division").distinct().join(groups.select(F.col("group").alias("other"), "id"), "other")
+    both = visits.withColumn("visitor", F.lit(True)).unionByName(hosts.withColumn("visitor", F.lit(False)))
+    far = slim.join(both, "id").groupBy("other", "division").applyInArrow(compare, "high long, low long")
+
+    reached = components(copies.unionByName(tied.select(F.col("node").alias("high"), F.col("component").alias("low"))).unionByName(far))
+    out = rows.join(reached.withColumnRenamed("node", "id"), "id", "left")
+    return out.select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
 def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

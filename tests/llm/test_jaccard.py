@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from tablecraft.llm import jaccard
 from tablecraft.llm.components import components
 from tablecraft.llm.jaccard import similar_document_groups, similar_documents
 
@@ -22,7 +23,6 @@ def shingles(text, length):
 def expected(rows, length, percent):
     sets = [(i, shingles(t, length)) for i, t in sorted(rows)]
     root = {i: i for i, _ in sets}
-    number = {i: set() for i, _ in sets}
 
     def find(i):
         while root[i] != i:
@@ -36,14 +36,11 @@ def expected(rows, length, percent):
                 if 100 * common >= percent * (len(a) + len(b) - common):
                     low, high = sorted((find(i), find(j)))
                     root[high] = low
-                    if a != b:
-                        number[i].add(frozenset(b))
-                        number[j].add(frozenset(a))
-    return {i: (len(s), find(i), len(number[i])) for i, s in sets}
+    return {i: (len(s), find(i)) for i, s in sets}
 
 
 def got(df):
-    return {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in df.collect()}
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in df.collect()}
 
 
 def near_copies(seed):
@@ -63,6 +60,30 @@ def near_copies(seed):
     return rows
 
 
+def test_text_copies_of_a_large_cluster(spark, monkeypatch):
+    """Twice the near copies may cost twice the text copies, not four times."""
+    monkeypatch.setattr("tablecraft.llm.jaccard.GROUP_SHINGLES", 2_000)
+    compared, plain = [], jaccard._compare
+
+    def counting(length, percent):
+        run, counter = plain(length, percent), spark.sparkContext.accumulator(0)
+        compared.append(counter)
+
+        def counted(table):
+            counter.add(len(table))
+            return run(table)
+
+        return counted
+
+    monkeypatch.setattr("tablecraft.llm.jaccard._compare", counting)
+    rng, words = random.Random(4), [f"w{k}" for k in range(200)]
+    for n in (200, 400):
+        rows = [(i, " ".join([f"x{i}" if rng.random() < 0.01 else w for w in words])) for i in range(n)]
+        assert {c for _, c in got(similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))).values()} == {c for _, c in expected(rows, 5, 80).values()}
+    assert 200 <= compared[0].value
+    assert compared[1].value < 3 * compared[0].value, [c.value for c in compared]
+
+
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80), (1, 60)])
 def test_groups_equal_all_pairs(spark, length, percent, monkeypatch):
     rows = near_copies(length)
@@ -75,7 +96,7 @@ def test_generated_documents(spark, sf001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     want = expected(rows, 3, 90)
     assert got(similar_document_groups(spark, sf001)) == want
-    assert len({c for _, c, _ in want.values()}) < len(want)
+    assert len({c for _, c in want.values()}) < len(want)
 
 
 def test_components_of_chains(spark):
@@ -101,7 +122,7 @@ def test_id_with_an_empty_text_too(spark):
     words = [f"w{k}" for k in range(100)]
     rows = [(1, " ".join(words)), (2, " ".join([*words, "more"])), (2, ""), (1, None)]
     found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("n_shingles > 0")
-    assert got(found) == {1: (96, 1, 1), 2: (97, 1, 1)}
+    assert got(found) == {1: (96, 1), 2: (97, 1)}
 
 
 def test_empty_table(spark):
