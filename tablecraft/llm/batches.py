@@ -23,6 +23,14 @@ def identified(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return docs.where(F.col(id_col).isNotNull())
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of the table is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write a derived table to the cluster's shared checkpoint folder and continue from there.
 

@@ -274,6 +274,20 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     return out.select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
+def with_similarity(pairs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """Add `similar`: whether the columns `text` and `other` link as in `similar_documents`."""
+
+    def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        similar = []
+        for pair in zip(batch.column("text").to_pylist(), batch.column("other").to_pylist(), strict=True):
+            sets = _all_sets(pa.array(pair, pa.string()), length)
+            common = len(np.intersect1d(sets.grams[: sets.sizes[0]], sets.grams[sets.sizes[0] :], assume_unique=True))
+            similar.append(common > 0 and 100 * common >= percent * (len(sets.grams) - common))
+        return {"similar": pa.array(similar, pa.bool_())}
+
+    return add_columns(pairs, compute, {"similar": "boolean"})
+
+
 def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that share nine tenths of their three-word n-grams, over any chain of links."""
     return similar_documents(read_table(spark, sf_dir, "documents"), length=3, percent=90)

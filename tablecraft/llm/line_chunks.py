@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.batches import add_columns, identified, read_table, stored
+from tablecraft.llm.batches import add_columns, free_name, identified, read_table, stored
 
 MEAN_LINES = 3
 LEAST_LINES = 2
@@ -84,12 +84,14 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES, least_
     A block has `least_lines` lines with text or more; blank lines between them belong to
     it.  Lines that repeat alone stay, and so does the first place of every line.  An
     earlier place in the same text counts if the two don't overlap.  Returns the rows of
-    `docs` with `text` shortened, `n_lines` of the input and `n_removed_lines`.  A null
+    `docs` with `text` shortened, `n_lines` of the input, `n_removed_lines` and
+    `copied_from`, the document in which most of the removed blocks stand first.  A null
     text counts as empty and comes back empty; rows with the same id and text count as
     one document; rows without an id are left out.  Columns of `docs` named like a
     returned one are replaced.
     """
-    docs = identified(docs)
+    docs = identified(docs).drop("copied_from")
+    blocks = free_name(docs, "blocks")
     packed = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("copy"), F.struct(*docs.columns).alias("row"))
     key = ["id", "copy"]
     places = stored(_places(packed.select(*key, "row.text"), mean_lines, least_lines))
@@ -98,20 +100,21 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES, least_
     places = places.join(common, "block")
     kept = places.groupBy("block").agg(F.min(place).alias("kept"))
     apart = (F.struct(*key) != F.struct("kept.id", "kept.copy")) | (F.col("first") >= F.col("kept.first") + F.col("count"))
-    dropped = places.join(kept, "block").where(apart).groupBy(*key).agg(F.collect_set(F.struct("first", "count")).alias("dropped"))
+    dropped = places.join(kept, "block").where(apart)
+    dropped = dropped.groupBy(*key).agg(F.collect_set(F.struct("first", "count")).alias(blocks), F.mode("kept.id", True).alias("copied_from"))
 
     def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         texts, totals, removed = [], [], []
-        for text, blocks in zip(batch.column("text").to_pylist(), batch.column("dropped").to_pylist(), strict=True):
+        for text, dropped in zip(batch.column("text").to_pylist(), batch.column(blocks).to_pylist(), strict=True):
             text = text or ""
-            gone = {i for b in blocks or [] for i in range(b["first"], b["first"] + b["count"])}
+            gone = {i for b in dropped or [] for i in range(b["first"], b["first"] + b["count"])}
             texts.append("".join(line for i, line in enumerate(_lines(text)) if i not in gone) if gone else text)
             totals.append(text.count("\n") + 1 if text else 0)
             removed.append(len(gone))
         return {"text": pa.array(texts, pa.string()), "n_lines": pa.array(totals, pa.int64()), "n_removed_lines": pa.array(removed, pa.int64())}
 
-    joined = packed.join(dropped.hint("shuffle_hash"), key, "left").select("row.*", "dropped")
-    return add_columns(joined, cut, {"text": "string", "n_lines": "long", "n_removed_lines": "long"}, drop=("dropped",))
+    joined = packed.join(dropped, key, "left").select("row.*", "copied_from", blocks)
+    return add_columns(joined, cut, {"text": "string", "n_lines": "long", "n_removed_lines": "long"}, drop=(blocks,))
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -33,11 +33,11 @@ def test_equals_direct_count(spark):
     for i in range(60):
         at = rng.randrange(30)
         rows.append((i, "\n".join([*lines[at : at + rng.randint(1, 12)], *rng.choices(lines, k=rng.randint(0, 5))])))
-    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, chunk int")
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, blocks int")
     got = {r.doc_id: r for r in remove_repeated_chunks(docs).collect()}
     assert {i: with_text(r.text) for i, r in got.items()} == expected(rows)
     assert {x for _, t in rows for x in with_text(t or "")} == {x for r in got.values() for x in with_text(r.text)}
-    assert got[0].chunk == 1
+    assert got[0].blocks == 1
     assert sum(r.n_removed_lines for r in got.values()) > 20
 
 
