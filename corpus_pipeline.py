@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.batches import read_table, stored
-from tablecraft.llm.jaccard import similar_documents
+from tablecraft.llm.jaccard import similar_documents, with_similarity
 from tablecraft.llm.line_chunks import remove_repeated_chunks
 from tablecraft.llm.packing import pack_documents
 from tablecraft.llm.quality import fit_on_documents, score_documents
@@ -30,11 +30,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut blocks of lines that stand earlier in the corpus; a document that has nothing else goes.
 
-    Near duplicates go before: with the shared lines cut, only their changed lines would be
-    left, which resemble no other document.
+    So does a near copy of the document that its lines were copied from: the changed lines
+    left of it would resemble no other document.
     """
-    whole = stored(keep_one_of_each_group(spark, docs, sf_dir))
-    return _shortened(remove_repeated_chunks(whole), "n_removed_lines")
+    cut = stored(_shortened(remove_repeated_chunks(docs), "n_removed_lines", "copied_from"))
+    torn = cut.where(r"copied_from != doc_id").select("doc_id", "copied_from").distinct()
+    originals = docs.select(F.col("doc_id").alias("copied_from"), F.col("text").alias("other"))
+    pairs = docs.select("doc_id", "text").join(torn, "doc_id").join(originals, "copied_from")
+    near = with_similarity(pairs).groupBy("doc_id").agg(F.every("similar").alias("near")).where("near")
+    return cut.join(near, "doc_id", "left_anti").select(COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +58,9 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs)
 
 
-def _shortened(docs: DataFrame, removed: str) -> DataFrame:
+def _shortened(docs: DataFrame, removed: str, *more: str) -> DataFrame:
     left = docs.where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
+    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS, *more)
 
 
 STAGES = [
