@@ -41,6 +41,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+FILTER_BITS = 1 << 25
+
+
+def likely(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Drop most rows whose column `name` has no match in `keys`, before a join shuffles them.
+
+    The keys are marked in a bitmap of fixed size, half a million words at most, so it can
+    always be broadcast.  A few other rows pass, more of them the more keys there are.
+    """
+    place = F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    marks = keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_marks"))
+    return rows.join(F.broadcast(marks), word == F.col("_word")).where(bit.bitwiseAND(F.col("_marks")) != 0).select(rows.columns)
+
+
 def add_columns(
     docs: DataFrame,
     compute: Callable[[pa.RecordBatch], dict[str, pa.Array]],

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.llm.batches import add_columns, identified, read_table, stored
+from tablecraft.llm.batches import add_columns, identified, likely, read_table, stored
 from tablecraft.llm.components import components
 from tablecraft.llm.words import LOWER_ASCII, find_words, mix, runs, span_sums, text_slices
 
@@ -251,9 +251,9 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     least = met.groupBy("part").agg(F.min("id").alias("leader"))
     led = met.join(least, "part").groupBy("id").agg(F.min("leader").alias("leader"), F.max("n_shingles").alias("weight"))
     groups = stored(_divided(led, "leader", "division").select("id", "weight", "leader", F.xxhash64("leader", "division").alias("group")))
-    at_home = groups.select("group", "id").unionByName(groups.select("group", F.col("leader").alias("id"))).distinct()
+    at_home = stored(groups.select("group", "id").unionByName(groups.select("group", F.col("leader").alias("id"))).distinct())
     compare = _compare(length, percent)
-    near = stored(slim.join(at_home, "id").withColumn("visitor", F.lit(False)).groupBy("group").applyInArrow(compare, "high long, low long"))
+    near = stored(likely(slim, at_home, "id").join(at_home, "id").withColumn("visitor", F.lit(False)).groupBy("group").applyInArrow(compare, "high long, low long"))
 
     tied = components(near)
     seen = met.select("part", "id").join(groups.join(tied.withColumnRenamed("node", "id"), "id", "left"), "id").withColumn("tie", F.coalesce("component", "id"))
@@ -266,8 +266,8 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     asked = add_columns(asked, _may_open(percent), {"opens": "boolean"}, drop=("bitmap", "union", "n_shingles")).where("opens")
     visits = stored(_divided(asked.select("id", "weight", "other").distinct(), "other", "division").select("id", "other", "division"))
     hosts = visits.select("other", "division").distinct().join(groups.select(F.col("group").alias("other"), "id"), "other")
-    both = visits.withColumn("visitor", F.lit(True)).unionByName(hosts.withColumn("visitor", F.lit(False)))
-    far = slim.join(both, "id").groupBy("other", "division").applyInArrow(compare, "high long, low long")
+    both = stored(visits.withColumn("visitor", F.lit(True)).unionByName(hosts.withColumn("visitor", F.lit(False))))
+    far = likely(slim, both, "id").join(both, "id").groupBy("other", "division").applyInArrow(compare, "high long, low long")
 
     reached = components(copies.unionByName(tied.select(F.col("node").alias("high"), F.col("component").alias("low"))).unionByName(far))
     out = rows.join(reached.withColumnRenamed("node", "id"), "id", "left")
