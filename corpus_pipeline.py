@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.batches import read_table, stored
+from tablecraft.llm.batches import likely, read_table, stored
 from tablecraft.llm.jaccard import similar_documents, with_similarity
 from tablecraft.llm.line_chunks import remove_repeated_chunks
 from tablecraft.llm.packing import pack_documents
@@ -34,9 +34,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     left of it would resemble no other document.
     """
     cut = stored(_shortened(remove_repeated_chunks(docs), "n_removed_lines", "copied_from"))
-    torn = cut.where(r"copied_from != doc_id").select("doc_id", "copied_from").distinct()
+    torn = stored(cut.where("copied_from != doc_id").select("doc_id", "copied_from").distinct())
     originals = docs.select(F.col("doc_id").alias("copied_from"), F.col("text").alias("other"))
-    pairs = docs.select("doc_id", "text").join(torn, "doc_id").join(originals, "copied_from")
+    pairs = likely(docs.select("doc_id", "text"), torn, "doc_id").join(torn, "doc_id").join(likely(originals, torn, "copied_from"), "copied_from")
     near = with_similarity(pairs).groupBy("doc_id").agg(F.every("similar").alias("near")).where("near")
     return cut.join(near, "doc_id", "left_anti").select(COLUMNS)
 
