@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tablecraft.llm.batches import read_table, stored
 from tablecraft.llm.words import LOWER_ASCII, hash_spans
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 BITMAP_BITS = 1 << 25
 SHARES = 256
 
@@ -100,7 +100,7 @@ def _marks(lang: str, phrases: pa.Array) -> np.ndarray:
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """Mark all phrases; built in Spark, half a million words reach the driver at most."""
+    """Mark all phrases, eight to a byte; built in Spark, half a million words reach the driver at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,21 +112,24 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
     found = phrases.select("lang", "phrase").mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
     bitmap[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    return np.unpackbits(bitmap.astype("<i8").view(np.uint8), bitorder="little").astype(bool) if len(found) else np.zeros(BITMAP_BITS, bool)
+    return bitmap.astype("<i8").view(np.uint8)
+
+
+def _marked(bitmap: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    return (bitmap[marks >> 3] >> (marks & 7).astype(np.uint8)) & 1 == 1
 
 
 def _count_triples(texts: DataFrame, opened: DataFrame, frequent: DataFrame) -> DataFrame:
     """Triples that start with an opened pair and end with a frequent one."""
-    packed = [np.packbits(_bitmap(phrases)) for phrases in (opened, frequent)]
+    opens, common = _bitmap(opened), _bitmap(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opens, common = map(np.unpackbits, packed)
         for lang, words, place, piece in _by_language(batches):
             if len(place) < 3:
                 continue
             pairs, pair = np.unique(place[:-1] * len(words) + place[1:], return_inverse=True)
             marks = _marks(lang, _join(words, *np.divmod(pairs, len(words))))
-            at = np.flatnonzero((piece[:-2] == piece[2:]) & (opens[marks] == 1)[pair[:-1]] & (common[marks] == 1)[pair[1:]])
+            at = np.flatnonzero((piece[:-2] == piece[2:]) & _marked(opens, marks)[pair[:-1]] & _marked(common, marks)[pair[1:]])
             triples, n = np.unique(pair[at] * len(words) + place[at + 2], return_counts=True)
             first, last = np.divmod(triples, len(words))
             yield _counted(lang, _join(words, *np.divmod(pairs[first], len(words)), last), 3, n)
