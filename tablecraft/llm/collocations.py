@@ -25,6 +25,7 @@ from tablecraft.llm.batches import read_table, stored
 from tablecraft.llm.words import LOWER_ASCII, hash_spans
 
 BLOCK_BYTES = 2 << 20
+TEXTS_AT_ONCE = 500
 BITMAP_BITS = 1 << 25
 SHARES = 256
 
@@ -65,10 +66,11 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Ar
     for batch in batches:
         langs = batch.column("lang").dictionary_encode()
         for code, lang in enumerate(langs.dictionary.to_pylist()):
-            texts = batch.column("text").filter(pc.equal(langs.indices, code)).drop_null().to_pylist()
-            data = np.frombuffer("\n".join(texts).encode(), np.uint8)
-            for block in _blocks(LOWER_ASCII[data]):
-                yield lang, *_words(block)
+            texts = batch.column("text").filter(pc.equal(langs.indices, code)).drop_null()
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                data = np.frombuffer("\n".join(texts.slice(start, TEXTS_AT_ONCE).to_pylist()).encode(), np.uint8)
+                for block in _blocks(LOWER_ASCII[data]):
+                    yield lang, *_words(block)
 
 
 def _join(words: pa.Array, *places: np.ndarray) -> pa.Array:
