@@ -128,8 +128,8 @@ def linked(queries: Sets, group: Sets, percent: int) -> np.ndarray:
 
 
 def bitmaps(sets: Sets) -> pa.ListArray:
-    """The hashed columns of each set, in 64-bit words; eight to sixteen columns for each n-gram."""
-    columns = 64 << np.ceil(np.log2(np.maximum(sets.sizes / 8, 1))).astype(np.int64)
+    """The hashed columns of each set, in 64-bit words; two to four columns for each n-gram."""
+    columns = 64 << np.ceil(np.log2(np.maximum(sets.sizes / 32, 1))).astype(np.int64)
     ends = np.cumsum(columns)
     bits = np.zeros(ends[-1] if len(ends) else 0, bool)
     bits[np.repeat(ends - columns, sets.sizes) + (sets.grams % np.repeat(columns, sets.sizes).astype(np.uint64)).astype(np.int64)] = True
