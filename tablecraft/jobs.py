@@ -11,6 +11,10 @@
     python -m tablecraft.jobs diabetes   --data DIR --out DIR
     python -m tablecraft.jobs salary     --data DIR --out DIR
     python -m tablecraft.jobs tuned      --data DIR --out DIR   (full grid search; long-running)
+    python -m tablecraft.jobs films      --data DIR --out DIR   (rating forecasts, ten unseen films per user)
+    python -m tablecraft.jobs offers     --data DIR --out DIR   (one offer list per segment)
+    python -m tablecraft.jobs backtest   --data DIR --out DIR   (lifetime value forecasts against what happened)
+    python -m tablecraft.jobs migration  --data DIR --out DIR   (customers' segments at two dates)
     python -m tablecraft.jobs customers  --data DIR --out DIR   (streaming upsert, resumable)
     python -m tablecraft.jobs ratings    --data DIR --out DIR   (streaming upsert, resumable)
 
@@ -25,12 +29,15 @@ import argparse
 import json
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from .operators import profiling
 from .operators.prep import Fences
-from .plans import baskets, clustering, ingest, lifetime, models, personas, retail
+from .plans import baskets, churn, clustering, ingest, lifetime, models, offers, personas, retail, salary, survival, taste
+from .plans.evaluation import confusion_matrix, roc_auc
 from .session import ensure_checkpoint_dir
 from .sources.files import segment_export, write_table
+from .sources.tables import read_table
 from .streaming import customers, ratings
 
 
@@ -70,7 +77,13 @@ def run_churn(spark: SparkSession, data: str, out: str) -> dict:
     write_table(table.table, f"{out}/churn_features")
     parsed, _ = models.subscribers_parsed(spark, data)
     numeric = parsed.select("tenure", "monthly_charges", "total")
+    subscribers = read_table(spark, data, "subscribers")
+    write_table(churn.out_of_fold(subscribers), f"{out}/churn_scores")
+    write_table(churn.fit_churn_model(subscribers).to_table(spark), f"{out}/churn_model")
+    scores = spark.read.parquet(f"{out}/churn_scores")
     return {
+        "score_auc": roc_auc(scores, "churn", "probability").first().auc,
+        "score_confusion": _rows(confusion_matrix(scores, F.col("churn"), F.col("probability") >= 0.5)),
         "blank_total_charges_filled": table.blanks_filled,
         "numeric_profile": _rows(profiling.table_profile(numeric)),
         "column_roles": _rows(profiling.column_roles(parsed.drop("total_charges"))),
@@ -96,7 +109,8 @@ def run_survival(spark: SparkSession, data: str, out: str) -> dict:
     rep = models.passenger_survival_logistic_run(spark, data)
     write_table(rep.predictions, f"{out}/test_predictions")
     return {"confusion": _rows(rep.confusion), "report": _rows(rep.report), "test_auc": rep.test_auc,
-            "cross_validation": rep.cv, "coefficients": _rows(rep.coefficients)}
+            "cross_validation": rep.cv, "coefficients": _rows(rep.coefficients),
+            "quality": _rows(survival.survival_model_validation(spark, data))}
 
 
 def run_diabetes(spark: SparkSession, data: str, out: str) -> dict:
@@ -109,7 +123,32 @@ def run_diabetes(spark: SparkSession, data: str, out: str) -> dict:
 def run_salary(spark: SparkSession, data: str, out: str) -> dict:
     rep = models.player_salary_linear_run(spark, data)
     write_table(rep.predictions, f"{out}/test_predictions")
-    return {"metrics": rep.metrics, "coefficients": _rows(rep.coefficients)}
+    return {"metrics": rep.metrics, "coefficients": _rows(rep.coefficients), "quality": _rows(salary.salary_model_quality(spark, data))}
+
+
+def run_films(spark: SparkSession, data: str, out: str) -> dict:
+    rated = read_table(spark, data, "movie_ratings")
+    test = taste.rating_test(rated)
+    write_table(test.predictions, f"{out}/forecasts")
+    write_table(taste.unseen_picks(test.model, rated, read_table(spark, data, "movies")), f"{out}/unseen_films")
+    return {"root_mean_squared_error": test.errors()}
+
+
+def run_offers(spark: SparkSession, data: str, out: str) -> dict:
+    offers.segment_product_offers(spark, data).write.mode("errorifexists").partitionBy("segment").parquet(f"{out}/offers")
+    return {"customers": _rows(spark.read.parquet(f"{out}/offers").groupBy("segment").agg(F.count_distinct("customer_id").alias("customers")))}
+
+
+def run_backtest(spark: SparkSession, data: str, out: str) -> dict:
+    run = lifetime.lifetime_value_backtest_run(retail.invoice_lines(spark, data))
+    write_table(run.table, f"{out}/backtest")
+    totals = [F.sum(c).alias(c) for c in run.table.columns if c.startswith(("expected", "actual"))]
+    return {"purchases": run.purchases.model.__dict__, "spend": run.spend.model.__dict__, "totals": _rows(run.table.agg(*totals))}
+
+
+def run_migration(spark: SparkSession, data: str, out: str) -> dict:
+    write_table(retail.segments_at_both(retail.invoice_lines(spark, data)), f"{out}/customer_segments")
+    return {"migration": _rows(retail.segment_migration(spark.read.parquet(f"{out}/customer_segments")))}
 
 
 def run_ingest(spark: SparkSession, data: str, out: str) -> dict:
@@ -139,6 +178,7 @@ JOBS = {
     "rfm": run_rfm, "clv": run_clv, "personas": run_personas, "churn": run_churn, "ingest": run_ingest,
     "customers": run_customers, "ratings": run_ratings, "segments": run_segments, "baskets": run_baskets,
     "survival": run_survival, "diabetes": run_diabetes, "salary": run_salary, "tuned": run_tuned,
+    "films": run_films, "offers": run_offers, "backtest": run_backtest, "migration": run_migration,
 }
 
 

@@ -6,14 +6,15 @@ so cross-validation costs as many passes over the table as a single fit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .sums import summed
+
 MAX_STEPS = 60
 TOLERANCE = 1e-8
 
@@ -48,22 +49,6 @@ class LogisticModel:
         return cls(tuple(rows), weights, intercept, centre, scale)
 
 
-def _summed(rows: DataFrame, sums, models: int, size: int) -> np.ndarray:
-    """Add up one array per model over all rows; `sums(x, y, fold)` gives those of a batch."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((models, size))
-        for batch in batches:
-            data = batch.to_numpy(float)
-            total += sums(data[:, 2:], data[:, 0], data[:, 1])
-        yield pd.DataFrame({"place": np.arange(models * size), "value": total.ravel()})
-
-    found = rows.mapInPandas(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
-    out = np.zeros(models * size)
-    out[found["place"]] = found["value"]
-    return out.reshape(models, size)
-
-
 def _moments(folds: Sequence[int]):
     def sums(x: np.ndarray, y: np.ndarray, fold: np.ndarray) -> np.ndarray:
         used = np.array([fold != left_out for left_out in folds], float)
@@ -105,7 +90,7 @@ def fit_logistic(
     data = data.toDF("label", "fold", *[f"x{i}" for i in range(size)])
     centre, scale = np.zeros((models, size)), np.ones((models, size))
     if standardize:
-        moments = _summed(data, _moments(left_out), models, 2 * size + 1)
+        moments = summed(data, _moments(left_out), models, 2 * size + 1)
         number = np.maximum(moments[:, :1], 1)
         centre = moments[:, 1 : size + 1] / number
         spread = np.sqrt(np.maximum(moments[:, size + 1 :] / number - centre**2, 0))
@@ -115,7 +100,7 @@ def fit_logistic(
     lowest = np.full(models, np.inf)
     points, steps = best.copy(), np.zeros_like(best)
     for _ in range(MAX_STEPS):
-        sums = _summed(data, _newton_sums(points, left_out, centre, scale), models, 1 + (size + 1) + (size + 1) ** 2)
+        sums = summed(data, _newton_sums(points, left_out, centre, scale), models, 1 + (size + 1) + (size + 1) ** 2)
         for m, (loss, *rest) in enumerate(sums):
             loss += penalty / 2 * points[m] @ points[m]
             if loss <= lowest[m] + 1e-9 * abs(loss):

@@ -63,6 +63,14 @@ def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return pairs.groupBy("column").agg(F.count(F.lit(1)).alias("distinct"))
 
 
+def encoding_candidates(df: DataFrame) -> DataFrame:
+    """Which columns suit binary codes (text of 2 values), which indicators (3 to 10 values), and which neither."""
+    kinds = df.sparkSession.createDataFrame(df.dtypes, "column string, type string")
+    found = kinds.join(distinct_counts(df, df.columns), "column", "left").withColumn("distinct", F.coalesce("distinct", F.lit(0)))
+    encoding = F.when((F.col("type") == "string") & (F.col("distinct") == 2), "binary").when(F.col("distinct").between(3, 10), "one_hot")
+    return found.select("column", "type", "distinct", F.coalesce(encoding, F.lit("none")).alias("encoding"))
+
+
 def column_roles(df: DataFrame, cat_th: int = 10, car_th: int = 20) -> DataFrame:
     """categorical / numeric / cardinal role of each column from its type and distinct count."""
     spark = df.sparkSession

@@ -243,3 +243,20 @@ COLUMN_ROLES_SQL = "\nUNION ALL ".join(
         ("fare", "double"), ("cabin", "string"), ("embarked", "string"),
     ]
 )
+
+
+def encoding_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each passenger column could be encoded for a model."""
+    return prof.encoding_candidates(read_table(spark, data_dir, "passengers"))
+
+
+ENCODING_CANDIDATES_SQL = """
+WITH counts AS (
+  UNPIVOT (SELECT count(DISTINCT columns(*)) FROM passengers) ON columns(*) INTO NAME "column" VALUE "distinct"),
+kinds AS (
+  SELECT column_name AS "column", lower(replace(data_type, 'VARCHAR', 'STRING')) AS type
+  FROM (DESCRIBE passengers))
+SELECT "column", type, "distinct",
+  CASE WHEN type = 'string' AND "distinct" = 2 THEN 'binary' WHEN "distinct" BETWEEN 3 AND 10 THEN 'one_hot' ELSE 'none' END AS encoding
+FROM counts JOIN kinds USING ("column")
+"""

@@ -234,6 +234,37 @@ def product_description_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return description_lookup(invoice_lines(spark, data_dir))
 
 
+MIGRATION_FROM = "2023-12-11 00:00:00"
+
+
+def segments_at_both(lines: DataFrame, first: str = MIGRATION_FROM, second: str = AS_OF) -> DataFrame:
+    """Each customer's segment at two dates, known from earlier lines only, and the spend between them."""
+    clean = clean_lines(lines)
+    sides = []
+    for date, name in ((first, "from_segment"), (second, "to_segment")):
+        metrics = materialize(rfm_metrics(clean.where(F.col("invoice_date") < ntz(date)), date))
+        if metrics.isEmpty():
+            sides.append(metrics.select("customer_id", F.lit("none").alias(name)))
+        else:
+            sides.append(rfm_segments(rfm_scores(metrics)).select("customer_id", F.col("segment").alias(name)))
+    between = clean.where((F.col("invoice_date") >= ntz(first)) & (F.col("invoice_date") < ntz(second)))
+    spend = between.groupBy("customer_id").agg(F.sum(F.col("quantity") * F.col("price")).alias("spend"))
+    both = sides[1].join(sides[0], "customer_id", "left").join(spend, "customer_id", "left")
+    return both.select("customer_id", F.coalesce("from_segment", F.lit("none")).alias("from_segment"), "to_segment", F.coalesce("spend", F.lit(0.0)).alias("spend"))
+
+
+def segment_migration(customers: DataFrame) -> DataFrame:
+    """Customers and spend of each pair of segments, and the share of those who started alike."""
+    pairs = customers.groupBy("from_segment", "to_segment").agg(F.count("*").alias("customers"), F.sum("spend").alias("spend"))
+    alike = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return pairs.select("from_segment", "to_segment", "customers", (F.col("customers") / alike).alias("share"), "spend")
+
+
+def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who became loyal within a year, who slipped, and what they spent."""
+    return segment_migration(segments_at_both(invoice_lines(spark, data_dir)))
+
+
 def approx_product_buyers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct buyers and exact line count per stock code and country."""
     return (
