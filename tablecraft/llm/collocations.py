@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.llm.batches import read_table, stored
-from tablecraft.llm.words import LOWER_ASCII, hash_spans
+from tablecraft.llm.words import LOWER_ASCII, hash_spans, mix
 
-BLOCK_BYTES = 2 << 20
-TEXTS_AT_ONCE = 500
+BLOCK_BYTES = 1 << 20
+TEXTS_AT_ONCE = 250
 BITMAP_BITS = 1 << 25
 SHARES = 256
 
@@ -92,13 +92,16 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _counted(lang, _join(words, *np.divmod(pairs, len(words))), 2, n)
 
 
-def _marks(lang: str, phrases: pa.Array) -> np.ndarray:
-    """The place of each phrase in a bitmap."""
-    phrases = pa.concat_arrays([phrases.cast(pa.large_string())])
-    offsets = np.frombuffer(phrases.buffers()[1], np.int64)[: len(phrases) + 1]
-    data = np.frombuffer(phrases.buffers()[2] or b"", np.uint8)
-    own = np.uint64(zlib.crc32(lang.encode()))
-    return ((hash_spans(data, offsets[:-1], offsets[1:]) ^ own) % np.uint64(BITMAP_BITS)).astype(np.int64)
+def _word_hashes(lang: str, words: pa.Array) -> np.ndarray:
+    words = pa.concat_arrays([words.cast(pa.large_string())])
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    return hash_spans(data, offsets[:-1], offsets[1:]) ^ np.uint64(zlib.crc32(lang.encode()))
+
+
+def _marks(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The place in a bitmap of each pair of words, from their hashes."""
+    return (mix(first * np.uint64(3) + last) % np.uint64(BITMAP_BITS)).astype(np.int64)
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
@@ -108,10 +111,12 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
             for code, lang in enumerate(langs.dictionary.to_pylist()):
-                at = _marks(lang, batch.column("phrase").filter(pc.equal(langs.indices, code)))
+                own = batch.filter(pc.equal(langs.indices, code))
+                at = _marks(_word_hashes(lang, own.column("first")), _word_hashes(lang, own.column("last")))
                 yield pa.RecordBatch.from_arrays([pa.array(at >> 6), pa.array((np.uint64(1) << (at & 63).astype(np.uint64)).view(np.int64))], names=["word", "bits"])
 
-    found = phrases.select("lang", "phrase").mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    first, last = F.substring_index("phrase", " ", 1), F.substring_index("phrase", " ", -1)
+    found = phrases.select("lang", first.alias("first"), last.alias("last")).mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
     bitmap[found.column("word").to_numpy()] = found.column("bits").to_numpy()
     return bitmap.astype("<i8").view(np.uint8)
@@ -130,7 +135,8 @@ def _count_triples(texts: DataFrame, opened: DataFrame, frequent: DataFrame) ->
             if len(place) < 3:
                 continue
             pairs, pair = np.unique(place[:-1] * len(words) + place[1:], return_inverse=True)
-            marks = _marks(lang, _join(words, *np.divmod(pairs, len(words))))
+            hashes = _word_hashes(lang, words)
+            marks = _marks(*(hashes[at] for at in np.divmod(pairs, len(words))))
             at = np.flatnonzero((piece[:-2] == piece[2:]) & _marked(opens, marks)[pair[:-1]] & _marked(common, marks)[pair[1:]])
             triples, n = np.unique(pair[at] * len(words) + place[at + 2], return_counts=True)
             first, last = np.divmod(triples, len(words))
