@@ -32,7 +32,7 @@ from tablecraft.llm.components import components
 from tablecraft.llm.words import LOWER_ASCII, find_words, mix, runs, span_sums, text_slices
 
 LEVEL_RATIO = 1.3
-GROUP_SHINGLES = 50_000
+GROUP_SHINGLES = 500_000
 GROUP_MEMBERS = 1_000
 KNOWN_SETS = 1_000_000
 _PART, _LEVEL, _CONTENT = (np.uint64(x) for x in (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
