@@ -254,7 +254,7 @@ ENCODING_CANDIDATES_SQL = """
 WITH counts AS (
   UNPIVOT (SELECT count(DISTINCT columns(*)) FROM passengers) ON columns(*) INTO NAME "column" VALUE "distinct"),
 kinds AS (
-  SELECT column_name AS "column", lower(replace(data_type, 'VARCHAR', 'STRING')) AS type
+  SELECT column_name AS "column", lower(replace(column_type, 'VARCHAR', 'STRING')) AS type
   FROM (DESCRIBE passengers))
 SELECT "column", type, "distinct",
   CASE WHEN type = 'string' AND "distinct" = 2 THEN 'binary' WHEN "distinct" BETWEEN 3 AND 10 THEN 'one_hot' ELSE 'none' END AS encoding

@@ -16,6 +16,7 @@ CASES = [
     ("retail", "product_description_lookup", "PRODUCT_DESCRIPTION_LOOKUP_SQL"),
     ("profiles", "table_profile", "TABLE_PROFILE_SQL"),
     ("profiles", "column_roles", "COLUMN_ROLES_SQL"),
+    ("profiles", "encoding_candidates", "ENCODING_CANDIDATES_SQL"),
     ("profiles", "category_summary", "CATEGORY_SUMMARY_SQL"),
     ("profiles", "numeric_summary", "NUMERIC_SUMMARY_SQL"),
     ("profiles", "numeric_histogram", "NUMERIC_HISTOGRAM_SQL"),
