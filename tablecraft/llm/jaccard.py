@@ -12,7 +12,8 @@ A token-group matrix join.  Each document is a set of hashed n-grams.
   This settles most of a large cluster of near copies with one copy of each text.
 * What is left are documents that meet others without being tied to them yet.  A group
   keeps the union of its n-grams as a bitmap of hashed columns.  Such a document opens
-  another group only if its overlap with that union could reach the threshold.
+  another group only if it shares as many parts with it as a link needs, and if its
+  overlap with that union could reach the threshold.
 * Only labels leave a group, never its pairs.
 """
 
@@ -35,6 +36,7 @@ LEVEL_RATIO = 1.3
 GROUP_SHINGLES = 500_000
 GROUP_MEMBERS = 1_000
 KNOWN_SETS = 1_000_000
+MOST_SHARED = 100  # shared parts that a link is asked for at most
 _PART, _LEVEL, _CONTENT = (np.uint64(x) for x in (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
 
 
@@ -84,12 +86,16 @@ def size_levels(percent: int, most: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.array(tops), np.array(parts), np.array(spares)
 
 
-def part_hashes(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all parts on which a set may meet others, and the number of the set."""
+def part_hashes(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all parts on which a set may meet others, the number of the set, and how many parts a link shares.
+
+    At least one part more than the spare ones agrees in linked sets; of these, only parts
+    that are empty in the set itself can be missing here.
+    """
     largest = sets.sizes * 100 // percent  # of the sets that may link with each
     tops, parts, spares = size_levels(percent, 1 << int(largest.max(initial=1)).bit_length())
     own, last = np.searchsorted(tops, sets.sizes), np.searchsorted(tops, largest)
-    hashes, owners = [], []
+    hashes, owners, least = [], [], []
     for step in range(int((last - own).max(initial=0)) + 1):
         level = np.minimum(own + step, last)
         texts = np.flatnonzero((own + step <= last) & (sets.sizes > 0) & (parts[level] > 0))
@@ -103,12 +109,16 @@ def part_hashes(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
         np.add.at(content, place, mix(grams ^ _CONTENT))
         text = np.repeat(np.arange(len(texts)), number)
         empty = np.bincount(place, minlength=len(content)) == 0
-        many = np.bincount(text[empty], minlength=len(texts)) > spares[level[texts]]
+        over = spares[level[texts]] - np.bincount(text[empty], minlength=len(texts))
+        many = over < 0
         part = (np.arange(len(content)) - first[text]).astype(np.uint64)
         keep = ~empty | many[text]
         hashes.append(mix(content + part * _PART + level[texts][text].astype(np.uint64) * _LEVEL)[keep])
         owners.append(texts[text][keep])
-    return (np.concatenate(hashes), np.concatenate(owners)) if hashes else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        least.append(np.clip(over + 1, 1, MOST_SHARED)[text][keep])
+    if not hashes:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(hashes), np.concatenate(owners), np.concatenate(least)
 
 
 def linked(queries: Sets, group: Sets, percent: int) -> np.ndarray:
@@ -234,8 +244,9 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
                 codes = set_codes(sets, _PART)
                 new = np.array([code not in known and not known.add(code) for code in codes.tolist()], bool)
                 sets = Sets(sets.grams[np.repeat(new, sets.sizes)], sets.sizes[new])
-                part, owner = part_hashes(sets, percent)
-                yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(codes[new][owner])], names=["part", "code"])
+                part, owner, least = part_hashes(sets, percent)
+                columns = [pa.array(part.view(np.int64)), pa.array(codes[new][owner]), pa.array(least.astype(np.int8))]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "code", "least"])
             if len(known) > KNOWN_SETS:
                 known.clear()
 
@@ -244,9 +255,9 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     copies = rows.join(equal, ["n_shingles", "code", "check"]).where("id > low").select(F.col("id").alias("high"), "low")
 
     # one shuffle of the parts serves to drop copies, to count and to keep what several sets share
-    parts = slim.mapInArrow(meetings, "part long, code long").repartition("part").distinct()
+    parts = slim.mapInArrow(meetings, "part long, code long, least byte").repartition("part").distinct()
     shared = parts.withColumn("n", F.count("*").over(Window.partitionBy("part"))).where("n > 1")
-    met = stored(shared.join(equal.select("code", F.col("low").alias("id"), "n_shingles"), "code").select("part", "id", "n_shingles").distinct())
+    met = stored(shared.join(equal.select("code", F.col("low").alias("id"), "n_shingles"), "code").select("part", "id", "n_shingles", "least").distinct())
 
     least = met.groupBy("part").agg(F.min("id").alias("leader"))
     led = met.join(least, "part").groupBy("id").agg(F.min("leader").alias("leader"), F.max("n_shingles").alias("weight"))
@@ -256,11 +267,13 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     near = stored(likely(slim, at_home, "id").join(at_home, "id").withColumn("visitor", F.lit(False)).groupBy("group").applyInArrow(compare, "high long, low long"))
 
     tied = components(near)
-    seen = met.select("part", "id").join(groups.join(tied.withColumnRenamed("node", "id"), "id", "left"), "id").withColumn("tie", F.coalesce("component", "id"))
+    seen = met.select("part", "id", "least").join(groups.join(tied.withColumnRenamed("node", "id"), "id", "left"), "id").withColumn("tie", F.coalesce("component", "id"))
     mixed = seen.groupBy("part").agg(F.min("tie").alias("first"), F.max("tie").alias("last")).where("first < last")
-    seen = seen.join(mixed, "part").select("part", "id", "group", "weight", "tie", "first")
+    seen = seen.join(mixed, "part").select("part", "id", "least", "group", "weight", "tie", "first")
     others = seen.groupBy("part", F.col("group").alias("other")).agg(F.min("tie").alias("lowest"))
-    queries = stored(seen.where("tie > first").join(others, "part").where("tie > lowest and group != other").select("id", "weight", "other").distinct())
+    shares = seen.where("tie > first").join(others, "part").where("tie > lowest and group != other")
+    enough = shares.groupBy("id", "weight", "other", "least").agg(F.count("*").alias("n")).where("n >= least")
+    queries = stored(enough.select("id", "weight", "other").distinct())
     members = groups.join(queries.select(F.col("other").alias("group")).distinct(), "group").join(rows.select("id", "bitmap"), "id")
     asked = queries.join(rows.select("id", "n_shingles", "bitmap"), "id").join(_unions(members), "other")
     asked = add_columns(asked, _may_open(percent), {"opens": "boolean"}, drop=("bitmap", "union", "n_shingles")).where("opens")
