@@ -70,7 +70,8 @@ def size_levels(percent: int, most: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
     Linked sets of at most h n-grams each differ in at most 2h(100-p)/(100+p); with one
     part more than that, one part agrees.  The spare parts keep this true when some
-    parts are empty, as those are not worth meeting on.
+    parts are empty, as those are not worth meeting on; a tenth more makes links share
+    several parts, which texts with a common passage seldom do.
     """
     tops, parts, spares = [], [], []
     low = 1
@@ -78,7 +79,7 @@ def size_levels(percent: int, most: int) -> tuple[np.ndarray, np.ndarray, np.nda
         top = max(low, int(low * LEVEL_RATIO))
         differ = 2 * top * (100 - percent) // (100 + percent)
         empty = (differ + 1) * np.exp(-low / (differ + 1))
-        spare = int(np.ceil(empty + 4 * np.sqrt(empty))) if differ else 0
+        spare = int(np.ceil(empty + 4 * np.sqrt(empty))) + differ // 10 if differ else 0
         tops.append(top)
         parts.append(differ + 1 + spare if differ else 0)
         spares.append(spare)
