@@ -59,18 +59,20 @@ def _words(block: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         return pa.array([], pa.string()), starts, starts
     spans = pa.StringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(np.ascontiguousarray(block)))
     coded = spans.take(pa.array(np.arange(0, len(borders) - 1, 2))).dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy().astype(np.int64), np.cumsum(BREAKS[block])[starts]
+    return coded.dictionary, coded.indices.to_numpy().astype(np.int64), np.cumsum(BREAKS[block], dtype=np.int32)[starts]
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
     for batch in batches:
         langs = batch.column("lang").dictionary_encode()
         for code, lang in enumerate(langs.dictionary.to_pylist()):
-            texts = batch.column("text").filter(pc.equal(langs.indices, code)).drop_null()
-            for start in range(0, len(texts), TEXTS_AT_ONCE):
-                data = np.frombuffer("\n".join(texts.slice(start, TEXTS_AT_ONCE).to_pylist()).encode(), np.uint8)
+            own = np.flatnonzero(langs.indices.to_numpy() == code)
+            for start in range(0, len(own), TEXTS_AT_ONCE):
+                texts = batch.column("text").take(pa.array(own[start : start + TEXTS_AT_ONCE])).drop_null()
+                data = np.frombuffer("\n".join(texts.to_pylist()).encode(), np.uint8)
                 for block in _blocks(LOWER_ASCII[data]):
                     yield lang, *_words(block)
+                pa.default_memory_pool().release_unused()  # the worker shares its executor's memory
 
 
 def _join(words: pa.Array, *places: np.ndarray) -> pa.Array:
