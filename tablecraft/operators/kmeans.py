@@ -3,24 +3,31 @@
 An elbow search needs a fit for every k and several seeds.  Fitting them one
 after another costs one Spark job per iteration per setting.  Here every
 setting's centres travel with the task closure; each partition assigns its
-points to the nearest centre of every setting with numpy and returns only
-per-cluster sums, counts and costs (k x d numbers per setting), which the
-driver adds up to move the centres.  Seeding is k-means++ on a bounded
-uniform sample, followed by Lloyd's iterations on that sample, so the
-full-data passes start close to a fixpoint and usually need only a few.  Final labels are a JVM-side argmin expression.
+points to the nearest centre of every setting with numpy, and Spark adds up
+the sums, counts and costs (k x (d + 1) + 1 numbers per setting).
+
+Seeding is k-means|| over all rows: a few passes pick points with a chance that
+grows with their distance from those picked before.  Only these candidates, about
+`ROUNDS` x twice the largest k for each seed at any table size, reach the driver,
+which thins them to k weighted centres.  Final labels are a JVM-side argmin expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 20_000
+from .sums import summed
+
+ROUNDS = 3
+SEARCH_GAIN = 1e-3
+FINAL_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -29,125 +36,114 @@ class KMeansFit:
     seed: int
     centres: np.ndarray
     inertia: float
-    iterations: int
-    converged: bool
-
-
-def _kmeans_pp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    n = len(points)
-    centres = [points[rng.integers(n)]]
-    d2 = np.sum((points - centres[0]) ** 2, axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(n) if total <= 0 else rng.choice(n, p=d2 / total)
-        centres.append(points[idx])
-        d2 = np.minimum(d2, np.sum((points - points[idx]) ** 2, axis=1))
-    return np.array(centres)
-
-
-def _local_lloyd(points: np.ndarray, centres: np.ndarray, iters: int = 300) -> np.ndarray:
-    """Lloyd's iterations on the bounded seeding sample, to start the full-data passes near a fixpoint."""
-    c = centres.copy()
-    for _ in range(iters):
-        d2 = np.sum(points * points, axis=1)[:, None] - 2.0 * points @ c.T + np.sum(c * c, axis=1)[None, :]
-        lab = np.argmin(d2, axis=1)
-        cnt = np.bincount(lab, minlength=len(c))
-        sums = np.zeros(c.shape)
-        np.add.at(sums, lab, points)
-        new = c.copy()
-        nz = cnt > 0
-        new[nz] = sums[nz] / cnt[nz][:, None]
-        if np.allclose(new, c, rtol=0, atol=1e-12):
-            return new
-        c = new
-    return c
-
-
-def _partial(cols: Sequence[str], centre_sets: list[np.ndarray]):
-    def run(batches):
-        acc = [(np.zeros(len(c)), np.zeros(c.shape), 0.0) for c in centre_sets]
-        for pdf in batches:
-            x = pdf[list(cols)].to_numpy(float)
-            if len(x) == 0:
-                continue
-            xx = np.sum(x * x, axis=1)
-            for s, c in enumerate(centre_sets):
-                d2 = xx[:, None] - 2.0 * x @ c.T + np.sum(c * c, axis=1)[None, :]
-                lab = np.argmin(d2, axis=1)
-                cnt, sums, cost = acc[s]
-                cnt += np.bincount(lab, minlength=len(c))
-                np.add.at(sums, lab, x)
-                acc[s] = (cnt, sums, cost + float(np.sum(np.maximum(d2[np.arange(len(x)), lab], 0.0))))
-        yield pd.DataFrame(
-            {
-                "setting": np.arange(len(centre_sets), dtype="int64"),
-                "counts": [a[0].tolist() for a in acc],
-                "sums": [a[1].ravel().tolist() for a in acc],
-                "cost": [a[2] for a in acc],
-            }
-        )
-
-    return run
-
-
-def _pass(points: DataFrame, cols, centre_sets):
-    rows = points.mapInPandas(
-        _partial(cols, centre_sets), "setting long, counts array<double>, sums array<double>, cost double"
-    ).collect()
-    out = []
-    for s, c in enumerate(centre_sets):
-        cnt = np.zeros(len(c))
-        sums = np.zeros(c.shape)
-        cost = 0.0
-        for r in rows:
-            if r["setting"] == s:
-                cnt += np.array(r["counts"])
-                sums += np.array(r["sums"]).reshape(c.shape)
-                cost += r["cost"]
-        out.append((cnt, sums, cost))
+
+
+def _squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    cross = np.sum(x * x, axis=1)[:, None] - 2.0 * x @ centres.T + np.sum(centres * centres, axis=1)
+    return np.maximum(cross, 0.0)
+
+
+def _assigned(points: DataFrame, cols: Sequence[str], centre_sets: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """For each set of centres: the points of each centre, their sums, and the cost of all."""
+
+    def sums(x: np.ndarray, *_: np.ndarray) -> np.ndarray:
+        found = []
+        for centres in centre_sets:
+            d2 = _squared_distances(x, centres)
+            nearest = (np.argmin(d2, axis=1)[:, None] == np.arange(len(centres))).astype(float)
+            found += [nearest.sum(axis=0), (nearest.T @ x).ravel(), [d2.min(axis=1).sum()]]
+        return np.concatenate(found)[None]
+
+    size = sum(c.size + len(c) + 1 for c in centre_sets)
+    rows = points.select(F.lit(0).alias("y"), F.lit(0).alias("fold"), *cols)
+    total, at, out = summed(rows, sums, 1, size)[0], 0, []
+    for c in centre_sets:
+        counts, moved, cost = np.split(total[at : at + c.size + len(c) + 1], [len(c), len(c) + c.size])
+        out.append((counts, moved.reshape(c.shape), float(cost[0])))
+        at += c.size + len(c) + 1
     return out
 
 
-def fit_grid(
-    points: DataFrame, cols: Sequence[str], ks: Sequence[int], seeds: Sequence[int], max_iter: int = 100, tol: float = 1e-7
-) -> list[KMeansFit]:
-    """Lloyd's algorithm for every (k, seed); ``points`` should be cached or materialised."""
-    n = points.count()
-    frac = min(1.0, SAMPLE_ROWS / max(n, 1))
-    sample = np.array(points.sample(fraction=frac, seed=11).select(*cols).collect(), dtype=float)
-    if len(sample) == 0:
-        return []
-    settings = [(k, s) for k in ks for s in seeds if k <= len(sample)]
-    centres = [_local_lloyd(sample, _kmeans_pp(sample, k, np.random.default_rng(1000 * k + s))) for k, s in settings]
-    done = [False] * len(settings)
-    iters = [0] * len(settings)
+def _candidates(points: DataFrame, cols: Sequence[str], seeds: Sequence[int], wanted: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Possible centres of each seed and the number of points next to each."""
+    (n, total, _), = _assigned(points, cols, [np.zeros((1, len(cols)))])
+    found = [total / n[0]] * len(seeds)
+    for turn in range(ROUNDS):
+        costs = [cost for _, _, cost in _assigned(points, cols, found)]
+
+        def pick(batches: Iterator[pd.DataFrame], found=found, costs=costs, turn=turn) -> Iterator[pd.DataFrame]:
+            chances = [np.random.default_rng([seed, turn, TaskContext.get().partitionId()]) for seed in seeds]
+            for batch in batches:
+                x = batch.to_numpy(float)
+                for place, centres in enumerate(found):
+                    d2 = _squared_distances(x, centres).min(axis=1)
+                    picked = x[chances[place].random(len(x)) * costs[place] < wanted * d2]
+                    yield pd.DataFrame({"place": [place] * len(picked), "point": pd.Series(picked.tolist(), dtype=object)})
+
+        more = points.select(*cols).mapInPandas(pick, "place int, point array<double>").toPandas()
+        found = [np.vstack([c, *more["point"][more["place"] == place]]) for place, c in enumerate(found)]
+    return [(c, counts) for c, (counts, _, _) in zip(found, _assigned(points, cols, found))]
+
+
+def _thinned(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k centres of the weighted candidates: k-means++, then a few Lloyd steps."""
+    centres = points[[rng.choice(len(points), p=weights / weights.sum())]]
+    while len(centres) < k:
+        chance = weights * _squared_distances(points, centres).min(axis=1)
+        chance = chance if chance.sum() > 0 else weights  # fewer distinct points than centres
+        centres = np.vstack([centres, points[rng.choice(len(points), p=chance / chance.sum())]])
+    for _ in range(20):
+        shares = (np.argmin(_squared_distances(points, centres), axis=1)[:, None] == np.arange(k)) * weights[:, None]
+        centres = _moved(centres, shares.sum(axis=0), shares.T @ points)
+    return centres
+
+
+def _moved(centres: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Each centre at the mean of its points; one without points stays."""
+    return np.where(counts[:, None] > 0, sums / np.maximum(counts, 1e-300)[:, None], centres)
+
+
+def _settled(points: DataFrame, cols: Sequence[str], fits: list[KMeansFit], gain: float, max_iter: int) -> list[KMeansFit]:
+    """Move the centres of each fit until a step lowers its inertia by less than the share `gain`."""
+    fits, active = list(fits), list(range(len(fits)))
     for _ in range(max_iter):
-        active = [i for i, d in enumerate(done) if not d]
+        steps = _assigned(points, cols, [fits[i].centres for i in active])
+        still = []
+        for i, (counts, sums, cost) in zip(active, steps):
+            old = fits[i]
+            if old.inertia - cost > gain * cost:
+                fits[i] = KMeansFit(old.k, old.seed, _moved(old.centres, counts, sums), cost)
+                still.append(i)
+            else:
+                fits[i] = KMeansFit(old.k, old.seed, old.centres, cost)
+        active = still
         if not active:
-            break
-        stats = _pass(points, cols, [centres[i] for i in active])
-        for i, (cnt, sums, _) in zip(active, stats):
-            new = centres[i].copy()
-            nz = cnt > 0
-            new[nz] = sums[nz] / cnt[nz][:, None]
-            # relative squared movement of the centres; the fit stops once every centre is settled
-            shift = float(np.max(np.sum((new - centres[i]) ** 2, axis=1))) / max(1e-12, float(np.mean(np.sum(new * new, axis=1))))
-            centres[i] = new
-            iters[i] += 1
-            if shift <= tol:
-                done[i] = True
-    final = _pass(points, cols, centres)
-    return [
-        KMeansFit(k, s, centres[i], final[i][2], iters[i], done[i]) for i, (k, s) in enumerate(settings)
+            return fits
+    costs = _assigned(points, cols, [f.centres for f in fits])
+    return [KMeansFit(f.k, f.seed, f.centres, cost) for f, (_, _, cost) in zip(fits, costs)]
+
+
+def best_fits(points: DataFrame, cols: Sequence[str], ks: Sequence[int], seeds: Sequence[int], max_iter: int = 100) -> dict[int, KMeansFit]:
+    """The fit of lowest inertia for every k; ``points`` should be cached or materialised.
+
+    All seeds run until they gain little, then the best of each k runs to its end.  Rows
+    with a missing value take no part.  With fewer distinct points than k, some centres
+    coincide.  An empty table has no fits.
+    """
+    points = points.select(*cols).dropna()
+    if points.isEmpty():
+        return {}
+    drawn = _candidates(points, cols, seeds, 2 * max(ks))
+    starts = [
+        KMeansFit(k, seed, _thinned(*candidates, k, np.random.default_rng([k, seed])), float("inf"))
+        for k in ks for seed, candidates in zip(seeds, drawn)
     ]
-
-
-def best_per_k(fits: list[KMeansFit]) -> dict[int, KMeansFit]:
     best: dict[int, KMeansFit] = {}
-    for f in fits:
-        if f.k not in best or f.inertia < best[f.k].inertia:
-            best[f.k] = f
-    return best
+    for fit in _settled(points, cols, starts, SEARCH_GAIN, max_iter):
+        if fit.k not in best or fit.inertia < best[fit.k].inertia:
+            best[fit.k] = fit
+    restarted = [KMeansFit(f.k, f.seed, f.centres, float("inf")) for f in best.values()]
+    return {fit.k: fit for fit in _settled(points, cols, restarted, FINAL_GAIN, max_iter)}
 
 
 def nearest_centre(cols: Sequence[str], centres: np.ndarray) -> Column:

@@ -1,7 +1,7 @@
 """K-means segmentation with the number of clusters chosen at the elbow.
 
 Features are standardised with the population deviation and materialised;
-every k in the search range is fitted with ten k-means++ seeds at once
+every k in the search range is fitted with ten seeds at once
 (``operators.kmeans``), keeping the lowest inertia per k.  The knee of inertia against k is found
 with the Kneedle rule on the normalised curve.  Clusters are renumbered
 1..k by a chosen centre coordinate so labels are stable across runs.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import elapsed_days, ntz
-from ..operators.kmeans import best_per_k, fit_grid, nearest_centre
+from ..operators.kmeans import best_fits, nearest_centre
 from ..operators.materialize import materialize
 from ..operators.prep import ColumnScaler
 from ..sources.tables import read_table
@@ -50,7 +50,7 @@ class Segmentation:
 
 
 def elbow_fits(points: DataFrame, cols: Sequence[str], ks=K_RANGE, seeds=SEEDS):
-    best = best_per_k(fit_grid(points, cols, list(ks), list(seeds)))
+    best = best_fits(points, cols, list(ks), list(seeds))
     order = sorted(best)
     chosen = kneedle(order, [best[k].inertia for k in order])
     return best, chosen
