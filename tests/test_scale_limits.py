@@ -32,6 +32,16 @@ def test_item_correlations_keep_users_whole(spark, tile):
         assert r.corr == pytest.approx(np.corrcoef(a[both], b[both])[0, 1], abs=1e-9)
 
 
+def test_item_correlations_shuffle_no_sums_of_many_items(spark):
+    rows = [(u, (u * 7 + i * i) % 200, float(i % 5 + 1)) for u in range(100) for i in range(9)]
+    table = spark.createDataFrame(rows, "u long, m long, r double").dropDuplicates(["u", "m"])
+    found = item_correlations(table, "u", "m", "r", tile=64)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(item_a" not in plan
+    pairs = table.alias("a").join(table.alias("b"), "u").where("a.m != b.m").groupBy("a.m", "b.m").count()
+    assert sorted((r.item_a, r.item_b, r.n) for r in found.collect()) == sorted(map(tuple, pairs.collect()))
+
+
 @pytest.mark.parametrize(("run", "table", "key"), [(customers.invoice_stream_customer_upsert, "invoice_lines", "customer_id"), (ratings.rating_stream_movie_stats, "movie_ratings", "movie_id")])
 def test_streams_read_files_and_folders(spark, data_root, tmp_path, run, table, key):
     source = f"{data_root}/sf0.001"
