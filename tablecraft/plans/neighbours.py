@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.materialize import materialize
 from ..operators.neighbours import local_outlier_factor, nearest_neighbours
 from ..operators.prep import ColumnScaler
 from ..sources.tables import read_table
@@ -46,6 +47,7 @@ def lof_scores(spark: SparkSession, data_dir: str, k: int = LOF_K) -> DataFrame:
 
 def lof_trimmed(patients: DataFrame, scores: DataFrame, drop: int = LOF_DROP) -> DataFrame:
     """Rows scoring at least the (drop+1)-th smallest score; a top-k gives the threshold."""
+    scores = materialize(scores)
     edge = scores.orderBy(F.asc("score"), F.asc("patient_id")).limit(drop + 1).collect()
     if len(edge) < drop + 1:
         return patients

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tablecraft.operators import neighbours
 from tablecraft.operators.similarity import item_correlations
 from tablecraft.plans import lifetime, retail
 from tablecraft.streaming import customers, ratings
@@ -71,3 +72,14 @@ def test_approximate_scores_equal_exact_ones_on_small_tables(spark, sf001):
     columns = ["customer_id", "recency_score", "frequency_score", "monetary_score"]
     exact = retail.rfm_segmentation(spark, sf001).select(columns)
     assert retail.approx_rfm_scores(spark, sf001).select(columns).exceptAll(exact).isEmpty()
+
+
+def test_neighbour_search_visits_few_cells(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    n = 4000
+    points = spark.createDataFrame(pd.DataFrame({"id": np.arange(n), "a": rng.random(n), "b": rng.random(n)}))
+    visits = []
+    search = neighbours._search
+    monkeypatch.setattr(neighbours, "_search", lambda queries, *rest: visits.append(queries.count()) or search(queries, *rest))
+    assert neighbours.nearest_neighbours(points, points, "id", ["a", "b"], 3, rows_per_block=100).count() == 3 * n
+    assert n < sum(visits) < 4 * n  # of 40 cells for each row
