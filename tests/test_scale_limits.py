@@ -83,3 +83,17 @@ def test_neighbour_search_visits_few_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_search", lambda queries, *rest: visits.append(queries.count()) or search(queries, *rest))
     assert neighbours.nearest_neighbours(points, points, "id", ["a", "b"], 3, rows_per_block=100).count() == 3 * n
     assert n < sum(visits) < 4 * n  # of 40 cells for each row
+
+
+def test_neighbours_among_many_equal_rows(spark):
+    rows = [(i, 1.0, 2.0) for i in range(3000)] + [(3000 + i, float(i), 0.0) for i in range(50)] + [(4000, None, 1.0), (4001, float("nan"), 1.0)]
+    points = spark.createDataFrame(rows, "id long, a double, b double")
+    known = points.where("id % 2 = 0")
+    found = {}
+    for r in neighbours.nearest_neighbours(points, known, "id", ["a", "b"], 3, rows_per_block=20).orderBy("qid", "rank").collect():
+        found.setdefault(r.qid, []).append(r.rid)
+    assert found.keys() == set(range(3050))
+    assert found[0] == [2, 4, 6]
+    assert found[4] == [0, 2, 6]
+    assert found[2999] == [0, 2, 4]
+    assert found[3020] == [3018, 3022, 3016]
