@@ -12,7 +12,7 @@ A token-group matrix join.  Each document is a set of hashed n-grams.
   This settles most of a large cluster of near copies with one copy of each text.
 * What is left are documents that meet others without being tied to them yet.  A group
   keeps the union of its n-grams as a bitmap of hashed columns.  Such a document opens
-  another group only if it shares as many parts with it as a link needs, and if its
+  another group only if they meet on one of its rarer parts, as any link does, and if its
   overlap with that union could reach the threshold.
 * Only labels leave a group, never its pairs.
 """
@@ -220,6 +220,17 @@ def _divided(rows: DataFrame, key: str, number: str) -> DataFrame:
     return rows.join(parts, key).withColumn(number, F.pmod(F.xxhash64("id"), "parts")).drop("parts")
 
 
+def rarest_parts(rows: DataFrame) -> DataFrame:
+    """Rows of the parts on which a document looks for other groups: those that the fewest groups hold.
+
+    A link shares at least `least` of a document's parts, so it shares one of all but the
+    `least - 1` most common ones.  A document with fewer parts than `least` has no link left.
+    """
+    own = Window.partitionBy("id", "least")
+    ranked = rows.withColumn("parts", F.count("*").over(own)).withColumn("place", F.row_number().over(own.orderBy("groups", "part")))
+    return ranked.where("place <= parts - least + 1").drop("parts", "place")
+
+
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Join documents whose sets of `length`-word n-grams have a Jaccard similarity of `percent` per cent or more.
 
@@ -269,12 +280,11 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
     tied = components(near)
     seen = met.select("part", "id", "least").join(groups.join(tied.withColumnRenamed("node", "id"), "id", "left"), "id").withColumn("tie", F.coalesce("component", "id"))
-    mixed = seen.groupBy("part").agg(F.min("tie").alias("first"), F.max("tie").alias("last")).where("first < last")
-    seen = seen.join(mixed, "part").select("part", "id", "least", "group", "weight", "tie", "first")
+    mixed = seen.groupBy("part").agg(F.min("tie").alias("first"), F.max("tie").alias("last"), F.count_distinct("group").alias("groups")).where("first < last and groups > 1")
+    seen = seen.join(mixed, "part").select("part", "id", "least", "group", "weight", "tie", "first", "groups")
     others = seen.groupBy("part", F.col("group").alias("other")).agg(F.min("tie").alias("lowest"))
-    shares = seen.where("tie > first").join(others, "part").where("tie > lowest and group != other")
-    enough = shares.groupBy("id", "weight", "other", "least").agg(F.count("*").alias("n")).where("n >= least")
-    queries = stored(enough.select("id", "weight", "other").distinct())
+    shares = rarest_parts(seen.where("tie > first")).join(others, "part").where("tie > lowest and group != other")
+    queries = stored(shares.select("id", "weight", "other").distinct())
     members = groups.join(queries.select(F.col("other").alias("group")).distinct(), "group").join(rows.select("id", "bitmap"), "id")
     asked = queries.join(rows.select("id", "n_shingles", "bitmap"), "id").join(_unions(members), "other")
     asked = add_columns(asked, _may_open(percent), {"opens": "boolean"}, drop=("bitmap", "union", "n_shingles")).where("opens")

@@ -10,7 +10,7 @@ import pytest
 
 from tablecraft.llm import jaccard
 from tablecraft.llm.components import components
-from tablecraft.llm.jaccard import similar_document_groups, similar_documents
+from tablecraft.llm.jaccard import rarest_parts, similar_document_groups, similar_documents
 
 
 def shingles(text, length):
@@ -127,3 +127,9 @@ def test_id_with_an_empty_text_too(spark):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_look_for_groups_on_their_rarer_parts(spark):
+    rows = [(1, 3, part, part) for part in range(5)] + [(2, 3, part, part) for part in range(2)]
+    kept = rarest_parts(spark.createDataFrame(rows, "id long, least int, part long, groups long"))
+    assert sorted((r["id"], r["part"]) for r in kept.collect()) == [(1, 0), (1, 1), (1, 2)]
