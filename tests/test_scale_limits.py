@@ -97,3 +97,21 @@ def test_neighbours_among_many_equal_rows(spark):
     assert found[4] == [0, 2, 6]
     assert found[2999] == [0, 2, 4]
     assert found[3020] == [3018, 3022, 3016]
+
+
+def test_scattered_queries_start_from_a_close_limit():
+    rng = np.random.default_rng(8)
+    known, k = rng.integers(0, 30, (6000, 4)).astype(float), 5
+    own = rng.permutation(len(known))[:400]
+    asked = known[own]
+    d2 = ((asked[:, None, :] - known) ** 2).sum(axis=2)
+    d2[np.arange(len(own)), own] = np.inf
+    order = np.argsort(d2, axis=1, kind="stable")[:, :k]  # equal distances: smaller place first
+    best = np.take_along_axis(d2, order, axis=1)
+    limit = neighbours._first_limits(asked, known, neighbours._leaves(known), k)
+    assert (limit >= best[:, -1]).all()
+    assert np.median(limit / best[:, -1]) < 2
+    query, place, found = neighbours._nearest(asked, own, np.full(len(own), np.inf), known, k)
+    assert (query == np.repeat(np.arange(len(own)), k)).all()
+    assert (place.reshape(-1, k) == order).all()
+    assert (found.reshape(-1, k) == best).all()
