@@ -1,9 +1,9 @@
 """Market-basket analysis: baskets, frequent itemsets, association rules, next-item picks.
 
 Baskets are one row per invoice with a sorted ``array<string>`` of items, built
-with one aggregate on (invoice, item) and one on invoice.  Unbounded itemset
-mining uses Spark's parallel FP-Growth.  When the itemset length is bounded
-(per-market rules, where a small market makes the support threshold tiny) a
+with one aggregate on (invoice, item) and one on invoice.  Itemsets of any size
+are counted level by level on baskets written as bits.  When the itemset length is
+bounded (per-market rules, where a small market makes the support threshold tiny) a
 level-wise search counts candidate itemsets in Spark, extending only
 itemsets whose every subset is already frequent.  Rules are derived from the
 itemset table itself: every split of an itemset is joined back to the
@@ -13,8 +13,12 @@ supports of its two sides, so multi-item consequents are kept.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import combinations
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ from .retail import clean_lines, description_lookup, invoice_lines
 MIN_SUPPORT = 0.01
 MARKET = "Germany"
 MARKET_MAX_LEN = 3
+SETS_AT_ONCE = 4096
 
 
 def baskets_of(lines: DataFrame, item: str = "stock_code") -> DataFrame:
@@ -42,18 +47,85 @@ def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets_of(clean_lines(invoice_lines(spark, data_dir)))
 
 
-def fp_growth_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """All frequent itemsets with basket count and support (FP-Growth)."""
+def _with_one_more(frequent: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Sets one item longer whose every subset one item shorter is frequent."""
+    known = set(frequent)
+    lasts: dict[tuple[int, ...], list[int]] = {}
+    for s in sorted(frequent):
+        lasts.setdefault(s[:-1], []).append(s[-1])
+    return [
+        (*start, a, b)
+        for start, ends in lasts.items()
+        for a, b in combinations(ends, 2)
+        if all((*start[:i], *start[i + 1:], a, b) in known for i in range(len(start)))
+    ]
+
+
+def _in_bits(baskets: DataFrame, items: list[str]) -> DataFrame:
+    """Blocks of baskets: for each item, one bit per basket that says whether it holds the item."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(items)
+        for batch in batches:
+            lists = batch.column(0)
+            code = pc.index_in(lists.flatten().cast(names.type), value_set=names).fill_null(-1).to_numpy()
+            row = pc.list_parent_indices(lists).to_numpy()
+            held = np.zeros((len(items), -(-len(lists) // 64) * 64), dtype=bool)
+            held[code[code >= 0], row[code >= 0]] = True
+            yield pa.RecordBatch.from_pydict({"bits": pa.array([np.packbits(held, axis=1).tobytes()], pa.binary())})
+
+    return baskets.select("items").mapInArrow(pack, "bits binary")
+
+
+def _basket_counts(blocks: DataFrame, n_items: int, sets: list[tuple[int, ...]]) -> DataFrame:
+    """``(place, baskets)``: how many baskets hold each of ``sets``, all of one size, by its place in the list."""
+    wanted = blocks.sparkSession.sparkContext.broadcast(np.array(sets, dtype=np.int32))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = wanted.value.T
+        total = np.zeros(columns.shape[1], dtype=np.int64)
+        for batch in batches:
+            for block in batch.column(0):
+                held = np.frombuffer(block.as_buffer(), dtype=np.uint64).reshape(n_items, -1)
+                for at in range(0, len(total), SETS_AT_ONCE):
+                    first, *others = columns[:, at:at + SETS_AT_ONCE]
+                    both = held[first]
+                    for item in others:
+                        both &= held[item]
+                    total[at:at + SETS_AT_ONCE] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"place": place, "baskets": total[place]})
+
+    counts = blocks.mapInArrow(count, "place long, baskets long")
+    return counts.groupBy("place").agg(F.sum("baskets").alias("baskets"))
+
+
+def frequent_sets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """All frequent itemsets of any size with basket count and support.
+
+    Baskets are written once as bits, frequent items only.  Each size is then one pass that
+    counts the sets whose every subset is frequent.  Only itemsets and their counts reach the
+    Spark driver; as the threshold is a share of all baskets, they do not grow with the baskets.
+    """
+    spark = baskets.sparkSession
     n = baskets.count()
-    if n == 0:
-        return baskets.sparkSession.createDataFrame([], "itemset array<string>, size int, baskets bigint, support double")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets.select("items"))
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("itemset"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("long").alias("baskets"),
-        (F.col("freq") / F.lit(float(n))).alias("support"),
-    )
+    least = max(1, math.ceil(min_support * n - 1e-9))
+    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
+    frequent = singles.where(F.col("baskets") >= least).orderBy("item").collect()
+    items = [r["item"] for r in frequent]
+    counts = {(i,): r["baskets"] for i, r in enumerate(frequent)}
+    sets = _with_one_more(list(counts))
+    blocks = materialize(_in_bits(baskets, items)) if sets else None
+    while sets:
+        found = _basket_counts(blocks, len(items), sets).where(F.col("baskets") >= least).collect()
+        level = {sets[r["place"]]: r["baskets"] for r in found}
+        counts |= level
+        sets = _with_one_more(list(level))
+    rows = [([items[i] for i in s], len(s), c, c / n) for s, c in counts.items()]
+    return spark.createDataFrame(rows, "itemset array<string>, size int, baskets bigint, support double")
+
+
+fp_growth_itemsets = frequent_sets  # earlier name, kept for callers
 
 
 def bounded_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT, max_len: int = MARKET_MAX_LEN) -> DataFrame:
@@ -169,7 +241,8 @@ def recommend_from_rules(rules: DataFrame) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fp_growth_itemsets(materialize(invoice_baskets(spark, data_dir)))
+    # without the country, Spark adds up quantities in hash tables instead of sorting all lines
+    return frequent_sets(materialize(invoice_baskets(spark, data_dir).select("items")))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
