@@ -226,3 +226,9 @@ def test_inverse_scaling_and_ordered_dedup(spark):
     assert sorted((r.k, r.t) for r in rel.deduplicate(dup, ["k"], ["t"]).collect()) == [("a", 1), ("b", 5)]
     ht = rel.head_tail(df, 1, ["id"]).collect()
     assert sorted((r.part, r.id) for r in ht) == [("head", 1), ("tail", 4)]
+
+
+def test_model_input_is_spread_over_cores(spark):
+    from tablecraft.operators.materialize import sized
+
+    assert sized(spark.range(240_000)).rdd.getNumPartitions() >= 12
