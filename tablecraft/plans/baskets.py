@@ -33,7 +33,8 @@ SETS_AT_ONCE = 4096
 
 def baskets_of(lines: DataFrame, item: str = "stock_code") -> DataFrame:
     """One basket per invoice: items whose summed quantity on it is positive."""
-    per_item = lines.groupBy("invoice", item).agg(
+    # dealt out by invoice once, lines need no further shuffle for either aggregate
+    per_item = lines.repartition("invoice").groupBy("invoice", item).agg(
         F.sum("quantity").alias("q"), F.min("country").alias("country")
     )
     kept = per_item.where(F.col("q") > 0)

@@ -30,3 +30,10 @@ def test_itemsets_exactly_at_the_threshold_are_frequent(spark):
 
 def test_no_baskets_have_no_itemsets(spark):
     assert baskets.frequent_sets(spark.createDataFrame([], "items array<string>")).count() == 0
+
+
+def test_lines_are_shuffled_once_into_baskets(spark):
+    lines = spark.createDataFrame([("1", "a", 1, "X"), ("1", "a", 2, "X"), ("1", "b", 1, "X"), ("2", "b", -1, "X")], "invoice string, stock_code string, quantity int, country string")
+    found = baskets.baskets_of(lines)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r["invoice"], r["items"]) for r in found.collect()] == [("1", ["a", "b"])]
