@@ -115,3 +115,23 @@ def test_scattered_queries_start_from_a_close_limit():
     assert (query == np.repeat(np.arange(len(own)), k)).all()
     assert (place.reshape(-1, k) == order).all()
     assert (found.reshape(-1, k) == best).all()
+
+
+def test_dependent_features_leave_few_leaves_to_search():
+    rng = np.random.default_rng(4)
+    known, own, k = rng.normal(size=(20_000, 5)) @ rng.normal(size=(5, 16)), np.arange(0, 20_000, 200), 5
+    d2 = np.array([((x - known) ** 2).sum(axis=1) for x in known[own]])
+    d2[np.arange(len(own)), own] = np.inf
+    best = np.sort(d2, axis=1)[:, :k]
+    asked, turned = neighbours._turned(known[own], known)
+    met = sum(len(some) * len(rows) for some, rows in neighbours._meetings(asked, turned, neighbours._leaves(turned), best[:, -1]))
+    assert met < 0.07 * d2.size  # 0.09 with boxes along the features
+    found = neighbours._nearest(known[own], own, np.full(len(own), np.inf), known, k)[2]
+    np.testing.assert_allclose(found.reshape(-1, k), best, rtol=1e-9)
+
+
+def test_far_off_and_equal_rows_keep_their_neighbours():
+    known = np.array([[1e9, 0.1], [1e9, 0.1], [0.3, 0.7], [0.3, 0.7], [0.3, 0.8]])
+    own = np.arange(len(known))
+    query, place, _ = neighbours._nearest(known, own, np.full(len(own), np.inf), known, 1)
+    assert dict(zip(query.tolist(), place.tolist(), strict=True)) == {0: 1, 1: 0, 2: 3, 3: 2, 4: 2}
