@@ -135,3 +135,15 @@ def test_far_off_and_equal_rows_keep_their_neighbours():
     own = np.arange(len(known))
     query, place, _ = neighbours._nearest(known, own, np.full(len(own), np.inf), known, 1)
     assert dict(zip(query.tolist(), place.tolist(), strict=True)) == {0: 1, 1: 0, 2: 3, 3: 2, 4: 2}
+
+
+def test_outlier_factors_broadcast_the_values_of_single_points(spark):
+    points = spark.range(60).selectExpr("id", "cast(id * id % 37 as double) AS x")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scores = neighbours.local_outlier_factor(points, "id", ["x"], 3)
+        assert "BroadcastHashJoin" in scores._jdf.queryExecution().toString()
+        assert scores.count() == 60
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
